@@ -113,7 +113,7 @@ def page_rows(facts: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- page bytes
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_batches(batches: Iterator[pa.RecordBatch], keep_content: bool = True) -> Iterator[pa.RecordBatch]:
     out = {name: [] for name in PAGES.fieldNames()}
     size = 0
 
@@ -156,9 +156,9 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 out["page_no"].append(i)
                 out["page_count"].append(len(pages))
                 out["rotation"].append(page.rotation)
-                out["content"].append(body)
+                out["content"].append(body if keep_content else None)
                 out["error"].append(error)
-                size += len(body or b"")
+                size += len(body or b"") if keep_content else 0
                 if size >= _FLUSH_BYTES:
                     yield flush()
     if out["path"]:
@@ -176,11 +176,16 @@ def split_pages(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_split_batches, PAGES)
 
 
+def check_pages(files: DataFrame) -> DataFrame:
+    """Like :func:`split_pages`, copying each page to prove it can be copied, but keeping no bytes."""
+    return files.select("path", "content").mapInArrow(lambda it: _split_batches(it, keep_content=False), PAGES)
+
+
 @F.pandas_udf(T.BinaryType())
 def turn_page(content: pd.Series, rotation: pd.Series) -> pd.Series:
     """The one-page PDF with its page's ``/Rotate`` set to ``rotation``."""
     return pd.Series(
-        [None if b is None or r is None else pdf.set_rotation(b, int(r)) for b, r in zip(content, rotation)],
+        [None if b is None or pd.isna(r) else pdf.set_rotation(b, int(r)) for b, r in zip(content, rotation)],
         dtype=object,
     )
 

@@ -89,8 +89,11 @@ class Archive:
     """The tables of one archive, read lazily by attribute name."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from scanfiler.session import ship_package
+
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     @cached_property
     def inbox_files(self) -> DataFrame:
