@@ -25,14 +25,15 @@ def ready_polls(polls: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
     filter, so no group grows with the data.
     """
     checks = polls.distinct().filter((F.col("poll_no") <= max_polls) & F.col("size").isNotNull())
-    w = Window.partitionBy("path").orderBy("poll_no")
+    # Two differing rows for one poll number are taken in the order they were polled.
+    w = Window.partitionBy("path").orderBy("poll_no", "polled_at")
     stable = (
         (F.col("size") > 0)
         & (F.lag("size", 1).over(w) == F.col("size"))
         & (F.lag("size", 2).over(w) == F.col("size"))
         & F.coalesce("readable", F.lit(False))
     )
-    return checks.withColumn("_ready", stable).filter("_ready").select("path", "poll_no", "size")
+    return checks.withColumn("_ready", stable).filter("_ready").select("path", "poll_no", "polled_at", "size")
 
 
 def ready_files(polls: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
@@ -40,7 +41,7 @@ def ready_files(polls: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
     first = (
         ready_polls(polls, max_polls)
         .groupBy("path")
-        .agg(F.min_by(F.struct("poll_no", "size"), "poll_no").alias("_r"))
+        .agg(F.min_by(F.struct("poll_no", "size", "polled_at"), F.struct("poll_no", "polled_at")).alias("_r"))
     )
     seen = polls.groupBy("path").agg(F.max("poll_no").alias("_last"))
     out = seen.join(first, "path", "left")
@@ -57,12 +58,12 @@ def ready_files(polls: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
 
 def admission_latency(polls: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
     """Seconds from a file's first size check to its ready poll, per UTC day of the first check."""
-    ready = ready_files(polls, max_polls).filter(F.col("status") == "ready").select("path", "ready_poll")
-    times = polls.groupBy("path", "poll_no").agg(F.min("polled_at").alias("polled_at"))
-    first = polls.groupBy("path").agg(F.min("polled_at").alias("first_at"))
-    at_ready = ready.join(times, (ready["path"] == times["path"]) & (ready["ready_poll"] == times["poll_no"])).select(
-        ready["path"], times["polled_at"].alias("ready_at")
+    at_ready = (
+        ready_polls(polls, max_polls)
+        .groupBy("path")
+        .agg(F.min_by("polled_at", F.struct("poll_no", "polled_at")).alias("ready_at"))
     )
+    first = polls.groupBy("path").agg(F.min("polled_at").alias("first_at"))
     latency = at_ready.join(first, "path").select(
         P.utc_day("first_at").alias("day"), P.seconds_between("ready_at", "first_at").alias("latency_s")
     )
