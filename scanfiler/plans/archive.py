@@ -131,18 +131,24 @@ def file_archive(
     run: ArchiveRun,
     base_ledger: DataFrame | None = None,
     reset: bool = False,
+    batch_id: int | None = None,
 ) -> tuple[int, DataFrame]:
     """File every unrecorded inbox PDF; return the batch id and its stored plan.
 
     ``base_ledger`` holds ledger rows recorded elsewhere (it is ignored, like
     the run's own ledger, when ``reset`` is set). The plan of a batch is stored
     before any page is written; when a stored plan has no ledger rows yet, an
-    earlier run stopped half way and its plan is reused as it is.
+    earlier run stopped half way and its plan is reused as it is. A caller
+    that numbers its own batches (a stream) passes ``batch_id``; a replayed
+    batch then finds its plan and writes nothing twice.
     """
     ledger = Ledger(spark, run.ledger_root)
     recorded = ledger.read()
     known = recorded if base_ledger is None else recorded.unionByName(base_ledger)
-    batch_id = ledger.next_batch_id(base_ledger)
+    if batch_id is None:
+        batch_id = ledger.next_batch_id(base_ledger)
+    else:
+        known = known.filter(F.col("batch_id") != batch_id)
     plan = _stored_plan(spark, run, batch_id)
     if plan is None:
         occupied_files = filed_files.select("path").unionByName(read_files(spark, run.filed_root).select("path"))
