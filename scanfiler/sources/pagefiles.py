@@ -101,7 +101,12 @@ def register(spark: SparkSession) -> None:
 
 def write_files(df, root: str) -> None:
     """Write ``out_dir, out_name, content`` rows as files under ``root``."""
+    # Inside a stream's foreachBatch the batch runs in a session of its own,
+    # and sources are registered per session.
     register(df.sparkSession)
+    active = SparkSession.getActiveSession()
+    if active is not None and active is not df.sparkSession:
+        register(active)
     df.select("out_dir", "out_name", "content").write.format(FORMAT).option("root", root).mode("append").save()
 
 

@@ -6,11 +6,10 @@ to :func:`scanfiler.operators.events.arrivals_from_events` over the same
 events.
 
 Hourly counts need, for each event, the latest time among all events with a
-smaller id, which depends on everything that came before. The stream lands
-every notification's ``event_id, ts`` and arrival path, one folder per
-micro-batch (replaced when a batch is replayed), and the counts are computed
-over the landed events, so notifications that arrive late or out of order
-still count in the hour they happened.
+smaller id. That is event-time state carried from one micro-batch to the
+next: the latest time seen so far, and per hour the arrivals, their paths
+and the late ones, so notifications that arrive late still count in the hour
+they happened.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanfiler.functions import paths as P
 from scanfiler.operators import events as E
 from scanfiler.streaming.sources import run_to_end
 
@@ -64,14 +64,72 @@ def run_arrivals_stream(spark: SparkSession, events: DataFrame, sink: str, check
     )
 
 
-def run_hourly_arrivals_stream(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Land the notifications from the stream, then count arrivals per UTC hour over them."""
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.select("event_id", "ts", "event", "path", "dest_path", "is_directory").write.mode("overwrite").parquet(
-            f"{sink}/epoch={epoch}"
-        )
-
-    run_to_end(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    landed = spark.read.parquet(sink).drop("epoch").dropDuplicates(["event_id"])
-    return E.hourly_arrivals(E.with_high_ts(landed))
+def run_hourly_arrivals_stream(
+    spark: SparkSession,
+    events: DataFrame,
+    state_root: str,
+    checkpoint: str,
+    late_after_seconds: int = E.LATE_AFTER_SECONDS,
+) -> DataFrame:
+    """Count arrivals per UTC hour of event time as the notifications stream in.
+
+    The state is keyed by epoch and kept in ``state_root`` next to the
+    checkpoint: ``high/epoch=<n>`` holds the latest event time seen up to and
+    including epoch ``n`` (one row), and ``hours/epoch=<n>`` the epoch's
+    arrivals and late arrivals per ``(hour, path)``. An event is late when its
+    time is more than ``late_after_seconds`` before the latest time of every
+    earlier event: the earlier epochs' carried maximum, combined with a running
+    maximum over the epoch's own events in id order. Watcher ids grow in the
+    order of arrival, so earlier epochs hold the smaller ids. A replayed epoch
+    reads the state of the epochs before it and replaces its own folders, so
+    restarts give the same counts. Late events count in the hour they happened.
+    """
+    root = state_root.rstrip("/")
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        rows = batch.select("event_id", "ts", "event", "path", "dest_path", "is_directory").persist()
+        try:
+            carried = _carried_high(spark, root, epoch)
+            marked = E.with_high_ts(rows)
+            if carried is not None:
+                marked = marked.withColumn("high_ts", F.greatest("high_ts", F.lit(carried).cast("timestamp")))
+            late = P.seconds_between("high_ts", "ts") > late_after_seconds
+            per_pair = (
+                marked.select(P.utc_hour("ts").alias("hour"), E.arrival_path().alias("arrived"), late.alias("_late"))
+                .filter(F.col("arrived").isNotNull())
+                .groupBy("hour", "arrived")
+                .agg(F.count("*").alias("arrivals"), F.count_if(F.coalesce("_late", F.lit(False))).alias("late"))
+            )
+            per_pair.write.mode("overwrite").parquet(f"{root}/hours/epoch={epoch}")
+            high = rows.agg(F.max("ts").alias("high"))
+            if carried is not None:
+                high = high.select(F.greatest("high", F.lit(carried).cast("timestamp")).alias("high"))
+            high.coalesce(1).write.mode("overwrite").parquet(f"{root}/high/epoch={epoch}")
+        finally:
+            rows.unpersist()
+
+    run_to_end(events.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint))
+    return hourly_state(spark, root)
+
+
+def _carried_high(spark: SparkSession, root: str, epoch: int):
+    """The latest event time of all epochs before ``epoch`` (None before the first)."""
+    try:
+        highs = spark.read.parquet(f"{root}/high")
+    except Exception:  # no epoch has finished yet
+        return None
+    return highs.filter(F.col("epoch") < epoch).agg(F.max("high")).first()[0]
+
+
+def hourly_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """``hour, arrivals, distinct_paths, late`` from the per-epoch state of the hourly stream."""
+    schema = "hour timestamp, arrived string, arrivals bigint, late bigint, epoch int"
+    try:
+        pairs = spark.read.schema(schema).parquet(f"{state_root.rstrip('/')}/hours")
+    except Exception:  # nothing has streamed in yet
+        pairs = spark.createDataFrame([], schema)
+    return pairs.groupBy("hour").agg(
+        F.sum("arrivals").cast("bigint").alias("arrivals"),
+        F.count_distinct("arrived").alias("distinct_paths"),
+        F.sum("late").cast("bigint").alias("late"),
+    )

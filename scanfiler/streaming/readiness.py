@@ -3,8 +3,9 @@
 Each file keeps the size checks seen so far (at most the first 20 polls
 count, so the state is small) and re-decides its status whenever new checks
 arrive, whatever their order. A decision is final once every poll up to it
-has been seen; the file's state then shrinks to a marker that ignores later
-repeats and expires after ``expire_after``.
+has been seen, and then the file's state ends. A final decision depends only
+on polls that were all present, so a later repeat of some of them can only
+repeat it; the result keeps each file's first final decision.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from scanfiler.operators.readiness import MAX_POLLS, STABLE_CHECKS
 
 OUTPUT = "path string, status string, ready_poll int, size bigint, decided boolean"
-STATE = "checks array<struct<poll_no:int, polled_at:long, size:long, readable:boolean>>, done boolean"
+STATE = "checks array<struct<poll_no:int, polled_at:long, size:long, readable:boolean>>"
 
 
 def decide(checks: list[tuple], max_polls: int = MAX_POLLS) -> tuple[str, int | None, int | None, bool]:
@@ -38,23 +39,13 @@ def decide(checks: list[tuple], max_polls: int = MAX_POLLS) -> tuple[str, int |
     return "pending", None, None, False
 
 
-def _track(expire_after_ms: int, max_polls: int):
+def _track(max_polls: int):
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         path = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        done = False
         checks: list[tuple] = []
         if state.exists:
-            stored, done = state.get
+            (stored,) = state.get
             checks = [tuple(c) for c in stored or []]
-        if done:
-            for _ in frames:
-                pass
-            state.update((checks, True))
-            state.setTimeoutDuration(expire_after_ms)
-            return
         for frame in frames:
             for row in frame.itertuples(index=False):
                 size = None if pd.isna(row.size) else int(row.size)
@@ -62,10 +53,9 @@ def _track(expire_after_ms: int, max_polls: int):
         checks = sorted(set(checks), key=lambda c: (c[0], c[1]))
         status, poll, size, final = decide(checks, max_polls)
         if final:
-            state.update(([], True))
-            state.setTimeoutDuration(expire_after_ms)
+            state.remove()
         else:
-            state.update((checks, False))
+            state.update((checks,))
         yield pd.DataFrame(
             {
                 "path": [path],
@@ -79,9 +69,8 @@ def _track(expire_after_ms: int, max_polls: int):
     return update
 
 
-def ready_files_stream(polls: DataFrame, expire_after: str = "1 hour", max_polls: int = MAX_POLLS) -> DataFrame:
+def ready_files_stream(polls: DataFrame, max_polls: int = MAX_POLLS) -> DataFrame:
     """The current decision for each file whose checks arrived in a micro-batch."""
-    ms = int(pd.Timedelta(expire_after).total_seconds() * 1000)
     rows = polls.select(
         "path",
         "poll_no",
@@ -90,7 +79,7 @@ def ready_files_stream(polls: DataFrame, expire_after: str = "1 hour", max_polls
         F.coalesce("readable", F.lit(False)).alias("readable"),
     )
     return rows.groupBy("path").applyInPandasWithState(
-        _track(ms, max_polls), OUTPUT, STATE, "update", GroupStateTimeout.ProcessingTimeTimeout
+        _track(max_polls), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -98,22 +87,23 @@ def run_ready_files_stream(spark: SparkSession, polls: DataFrame, sink: str, che
     """Run the readiness stream over everything available; return each file's latest decision.
 
     Every micro-batch writes its decisions to its own folder of the sink
-    (replacing it if the batch is replayed); the result is each path's
-    decision from its latest batch.
+    (replacing it if the batch is replayed); the result is each path's first
+    final decision, or its latest one while it is undecided.
     """
     from scanfiler.streaming.sources import run_to_end
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
 
-    run_to_end(ready_files_stream(polls).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    writer = ready_files_stream(polls).writeStream.outputMode("update").foreachBatch(write)
+    run_to_end(writer.option("checkpointLocation", checkpoint))
     return latest_decisions(spark, sink)
 
 
 def latest_decisions(spark: SparkSession, sink: str) -> DataFrame:
     decisions = spark.read.parquet(sink)
-    latest = decisions.groupBy("path").agg(
-        F.max_by(F.struct("status", "ready_poll", "size"), "epoch").alias("d")
-    )
+    # Final decisions come first (earliest epoch), then undecided ones (latest epoch).
+    rank = F.struct(F.col("decided"), F.when(F.col("decided"), -F.col("epoch")).otherwise(F.col("epoch")))
+    latest = decisions.groupBy("path").agg(F.max_by(F.struct("status", "ready_poll", "size"), rank).alias("d"))
     return latest.select("path", "d.status", "d.ready_poll", "d.size")
 
