@@ -23,6 +23,20 @@ from scanfiler.sources.tables import Archive
 DEFAULT_SEED = 42
 
 
+def _folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """``given``, or a new folder under the session's shared checkpoint folder."""
+    from scanfiler.session import work_dir
+
+    return given or work_dir(spark, purpose)
+
+
+def _log_warnings(spark: SparkSession, facts: DataFrame, log_root: str | None, purpose: str) -> str:
+    """Append a warning per PDF-named file of ``facts`` that does not open; return the log folder."""
+    root = _folder(spark, log_root, purpose)
+    error_log.append_errors(error_log.open_errors(pdf_files(facts), level="warning"), root)
+    return root
+
+
 def _inbox_facts(a: Archive, pages: bool = True) -> DataFrame:
     return with_facts(pdf_files(a.inbox_files).select("path", "modified", "length", "content"), pages=pages)
 
@@ -100,9 +114,16 @@ def plan_renames(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- files and documents
 
 
-def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every inbox PDF with its bytes, hidden and empty ones included."""
-    return inventory.scan_files(Archive(spark, root).inbox_files)
+def scan_files(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
+    """Every inbox PDF with its bytes, hidden and empty ones included.
+
+    The PDFs a plain file reader would skip (empty, or hidden by a leading
+    ``_`` or ``.``) are written as a report to ``report_root``.
+    """
+    files = Archive(spark, root).inbox_files
+    report = _folder(spark, report_root, "skipped-files")
+    inventory.unlisted_files(files).write.mode("overwrite").parquet(report)
+    return inventory.scan_files(files)
 
 
 def unlisted_files(spark: SparkSession, root: str) -> DataFrame:
@@ -120,9 +141,13 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return inventory.duplicate_documents(Archive(spark, root).inbox_files)
 
 
-def count_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Declared page count of each inbox PDF; null and unreadable when it does not open."""
-    facts = _inbox_facts(Archive(spark, root), pages=False)
+def count_pages(spark: SparkSession, root: str, log_root: str | None = None) -> DataFrame:
+    """Declared page count of each inbox PDF; null and unreadable when it does not open.
+
+    A warning per unreadable file is appended to the log at ``log_root``.
+    """
+    facts = _inbox_facts(Archive(spark, root), pages=False).checkpoint()
+    _log_warnings(spark, facts, log_root, "count-pages-log")
     return facts.select(
         "path", F.when(F.col("opens"), F.col("declared_pages")).alias("declared_pages"), F.col("opens").alias("readable")
     )
@@ -136,22 +161,31 @@ def declared_vs_actual_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def validate_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """Every inbox file classified as usable or bad, with the reason."""
-    facts = with_facts(Archive(spark, root).inbox_files.select("path", "length", "content"))
+def validate_inbox(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
+    """Every inbox file classified as usable or bad, with the reason.
+
+    The files that are not ``ok`` are written with their status to the
+    quarantine table at ``quarantine_root``.
+    """
+    facts = with_facts(Archive(spark, root).inbox_files.select("path", "length", "content")).checkpoint()
     status = (
         F.when(~P.is_pdf_name("path"), "not_pdf_name")
         .when((F.col("length") == 0) | (F.col("status") == "empty"), "empty")
         .otherwise(F.col("status"))
     )
     counted = status.isin("ok", "count_mismatch")
-    return facts.select(
+    result = facts.select(
         "path",
         status.alias("status"),
         "length",
         F.when(counted, F.col("declared_pages")).alias("declared_pages"),
         F.when(counted, F.col("real_pages")).alias("real_pages"),
     )
+    quarantine = _folder(spark, quarantine_root, "inbox-quarantine")
+    result.filter(F.col("status") != "ok").select("path", F.col("status").alias("reason"), "length").write.mode(
+        "overwrite"
+    ).parquet(quarantine)
+    return result
 
 
 def largest_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -174,9 +208,16 @@ def document_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return inventory.document_size_quantiles(Archive(spark, root).inbox_files)
 
 
-def split_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Each readable inbox PDF as one-page PDFs."""
-    pages = documents.split_pages(pdf_files(Archive(spark, root).inbox_files))
+def split_pages(spark: SparkSession, root: str, log_root: str | None = None) -> DataFrame:
+    """Each readable inbox PDF as one-page PDFs.
+
+    Files that do not open give no pages; each is appended to the error log
+    at ``log_root`` instead.
+    """
+    a = Archive(spark, root)
+    errors = error_log.open_errors(_inbox_facts(a, pages=False))
+    error_log.append_errors(errors, _folder(spark, log_root, "split-pages-log"))
+    pages = documents.split_pages(pdf_files(a.inbox_files))
     return pages.select("path", "page_no", "page_count", "rotation", "content")
 
 
@@ -234,10 +275,17 @@ def detector_error_summary(spark: SparkSession, root: str) -> DataFrame:
     return orientation.detector_error_summary(Archive(spark, root).osd_trials)
 
 
-def collect_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Opening errors and detection warnings by document, page and stage."""
+def collect_errors(spark: SparkSession, root: str, log_root: str | None = None) -> DataFrame:
+    """Opening errors and detection warnings by document, page and stage.
+
+    They are appended, with the time of this run, to the error table at
+    ``log_root``; the result is what this run appended, read back.
+    """
     a = Archive(spark, root)
-    return error_log.collect_errors(_inbox_facts(a, pages=False), a.osd_trials)
+    log = _folder(spark, log_root, "error-log")
+    at = error_log.now()
+    error_log.append_errors(error_log.collect_errors(_inbox_facts(a, pages=False), a.osd_trials), log, at)
+    return error_log.read_errors(spark, log).filter(F.col("ts") == F.lit(at)).select(*error_log.ERROR_COLUMNS)
 
 
 # ----------------------------------------------------------------- audit
@@ -260,10 +308,18 @@ def reconcile_pages(spark: SparkSession, root: str) -> DataFrame:
     return audit.reconcile_pages(a.folders, _inbox_facts(a, pages=False), _filed_facts(a))
 
 
-def audit_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Presence, page totals and agreement per customer."""
+def audit_archive(spark: SparkSession, root: str, match: str = audit.CLEAN, log_root: str | None = None) -> DataFrame:
+    """Presence, page totals and agreement per customer.
+
+    ``match="raw"`` compares folder names as written instead of cleaned. A
+    warning per PDF of either tree that cannot be read is appended to the log
+    at ``log_root``.
+    """
     a = Archive(spark, root)
-    return audit.audit_archive(a.folders, _inbox_facts(a, pages=False), _filed_facts(a))
+    inbox, filed = _inbox_facts(a, pages=False).checkpoint(), _filed_facts(a).checkpoint()
+    log = _log_warnings(spark, inbox, log_root, "audit-log")
+    _log_warnings(spark, filed, log, "audit-log")
+    return audit.audit_archive(a.folders, inbox, filed, match)
 
 
 def missing_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -381,41 +437,51 @@ def stale_arrivals(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- filing
 
 
-def process_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The filing plan for every page of every unrecorded inbox PDF."""
+def _file(spark: SparkSession, root: str, run: filing.ArchiveRun | None, reset: bool, purpose: str):
     a = Archive(spark, root)
-    return filing.process_archive(a.inbox_files, a.done_ledger, a.osd_trials, a.filed_files)
+    run = run or filing.run_under(_folder(spark, None, purpose))
+    _, plan = filing.file_archive(spark, a.inbox_files, a.osd_trials, a.filed_files, run, base_ledger=a.done_ledger, reset=reset)
+    return a, run, plan
+
+
+def process_archive(
+    spark: SparkSession, root: str, run: filing.ArchiveRun | None = None, reset: bool = False
+) -> DataFrame:
+    """File every page of every unrecorded inbox PDF and return the plan that was carried out.
+
+    Pages go to ``run.filed_root`` (and a page table partitioned by folder to
+    ``run.pages_root``), failed pages to ``run.quarantine_root``, finished
+    documents to the ledger and problems to the error log. ``reset`` ignores
+    every ledger. Without ``run`` the state goes to a new folder under the
+    session's checkpoint folder.
+    """
+    _, _, plan = _file(spark, root, run, reset, "process-archive")
+    return plan.select(*filing.PLAN_COLUMNS)
 
 
-def quarantine_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Pages that cannot be filed, unrotated, under their assigned names."""
+def plan_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The filing plan alone, computed without writing anything."""
     a = Archive(spark, root)
-    plan = filing.process_archive(a.inbox_files, a.done_ledger, a.osd_trials, a.filed_files)
+    return filing.process_archive(a.inbox_files, a.done_ledger, a.osd_trials, a.filed_files)
+
+
+def quarantine_pages(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:
+    """File the archive and return the pages set aside, unrotated, under their assigned names."""
+    a, _, plan = _file(spark, root, run, False, "quarantine-pages")
     return filing.quarantine_pages(plan, a.inbox_files)
 
 
-def document_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Status of each candidate document and whether its source may be removed."""
-    a = Archive(spark, root)
-    plan = filing.process_archive(a.inbox_files, a.done_ledger, a.osd_trials, a.filed_files)
+def document_outcomes(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:
+    """File the archive and return each candidate's status and whether its source may be removed."""
+    a, _, plan = _file(spark, root, run, False, "document-outcomes")
     return filing.document_outcomes(a.inbox_files, a.done_ledger, plan)
 
 
-def write_pages(spark: SparkSession, root: str) -> DataFrame:
+def write_pages(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:
     """File the pages into a new filed tree and read the written files back."""
-    from scanfiler.session import work_dir
     from scanfiler.sources.pagefiles import read_files
 
-    a = Archive(spark, root)
-    base = work_dir(spark, "write-pages")
-    run = filing.ArchiveRun(
-        filed_root=f"{base}/filed",
-        quarantine_root=f"{base}/quarantine",
-        ledger_root=f"{base}/ledger",
-        plans_root=f"{base}/plans",
-        errors_root=f"{base}/errors",
-    )
-    _, plan = filing.file_archive(spark, a.inbox_files, a.osd_trials, a.filed_files, run, base_ledger=a.done_ledger)
+    _, run, plan = _file(spark, root, run, False, "write-pages")
     written = read_files(spark, run.filed_root)
     facts = written.select("path", documents.first_page_facts("content").alias("f")).select("path", "f.*")
     sources = plan.filter(F.col("outcome") == filing.FILED).select(

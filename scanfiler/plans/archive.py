@@ -113,6 +113,29 @@ class ArchiveRun:
     ledger_root: str
     plans_root: str
     errors_root: str
+    pages_root: str | None = None
+
+
+def run_under(base: str) -> ArchiveRun:
+    """A run keeping all of its state in subfolders of ``base``."""
+    base = base.rstrip("/")
+    return ArchiveRun(
+        filed_root=f"{base}/filed",
+        quarantine_root=f"{base}/quarantine",
+        ledger_root=f"{base}/ledger",
+        plans_root=f"{base}/plans",
+        errors_root=f"{base}/errors",
+        pages_root=f"{base}/pages",
+    )
+
+
+PAGE_TABLE = "out_name string, path string, page_no int, rotation int, content binary, out_dir string"
+
+
+def read_page_table(spark: SparkSession, table: str) -> DataFrame:
+    """Filed pages of a run's page table; ``out_dir`` is read as text ('' at the root)."""
+    pages = spark.read.schema(PAGE_TABLE).parquet(table)
+    return pages.withColumn("out_dir", F.coalesce("out_dir", F.lit("")))
 
 
 def _stored_plan(spark: SparkSession, run: ArchiveRun, batch_id: int) -> DataFrame | None:
@@ -160,8 +183,19 @@ def file_archive(
     docs = pdf_files(inbox_files).join(plan.select("path").distinct(), "path", "left_semi").select("path", "content")
     pages = split_pages(docs).select("path", "page_no", "content").join(plan, ["path", "page_no"])
     filed = pages.filter(F.col("outcome") == FILED).select(
-        "out_dir", "out_name", F.when(F.col("angle") == 0, F.col("content")).otherwise(turn_page("content", F.col("rotation"))).alias("content")
+        "out_dir",
+        "out_name",
+        "path",
+        "page_no",
+        "rotation",
+        F.when(F.col("angle") == 0, F.col("content")).otherwise(turn_page("content", F.col("rotation"))).alias("content"),
     )
+    if run.pages_root:
+        # The turned pages land once in a table partitioned by folder; the files
+        # are then written from that table, so no page is split or turned twice.
+        table = f"{run.pages_root.rstrip('/')}/batch_id={batch_id}"
+        filed.write.mode("overwrite").partitionBy("out_dir").parquet(table)
+        filed = read_page_table(spark, table)
     write_files(filed.filter(F.col("content").isNotNull()), run.filed_root)
     failed = pages.filter(F.col("outcome") == FAILED).select("out_dir", "out_name", "content")
     write_files(failed.filter(F.col("content").isNotNull()), run.quarantine_root)

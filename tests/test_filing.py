@@ -13,13 +13,7 @@ from scanfiler.sources.tables import Archive
 
 
 def _run(base):
-    return filing.ArchiveRun(
-        filed_root=f"{base}/filed",
-        quarantine_root=f"{base}/quarantine",
-        ledger_root=f"{base}/ledger",
-        plans_root=f"{base}/plans",
-        errors_root=f"{base}/errors",
-    )
+    return filing.run_under(base)
 
 
 def test_file_archive_writes_every_planned_page_once(spark, small):
@@ -39,6 +33,13 @@ def test_file_archive_writes_every_planned_page_once(spark, small):
         d = pdf.describe(written[target])
         assert d["declared_pages"] == 1 and d["rotations"] == [r.rotation]
 
+    # The page table holds the same pages, partitioned by folder.
+    table = filing.read_page_table(spark, f"{run.pages_root}/batch_id={batch}")
+    assert sorted((r.out_dir, r.out_name) for r in table.select("out_dir", "out_name").collect()) == sorted(
+        (r.out_dir, r.out_name) for r in filed
+    )
+    assert any(name.startswith("out_dir=") for name in os.listdir(f"{run.pages_root}/batch_id={batch}"))
+
     ledger = Ledger(spark, run.ledger_root).read()
     assert ledger.filter(F.col("batch_id") == batch).count() == len({r.path for r in plan_rows})
     assert os.path.isdir(run.errors_root)
