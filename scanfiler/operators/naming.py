@@ -88,7 +88,11 @@ def resolve_collisions(named: DataFrame, occupied: DataFrame, order: tuple[str,
     ``m`` occupied names of that form) in chunks, removing the occupied ones
     with an anti join, and ranking the rest.
     """
+    from scanfiler.session import materialize
+
     keys = ["out_dir", "name"]
+    # The names feed several branches below; compute them once.
+    named = materialize(named)
     occupied = occupied.select(*keys).distinct()
     ranked = rank_within(named, keys, list(order), out="_rank")
     taken = occupied.withColumn("_taken", F.lit(True))
@@ -96,7 +100,7 @@ def resolve_collisions(named: DataFrame, occupied: DataFrame, order: tuple[str,
     wins = (F.col("_rank") == 1) & ~F.col("_taken")
     ranked = ranked.withColumn("_k", F.when(~wins, F.col("_rank") - F.when(F.col("_taken"), 0).otherwise(1)))
     stem, ext = P.stem("name"), P.suffix("name")
-    ranked = ranked.withColumn("_stem", stem).withColumn("_ext", ext)
+    ranked = materialize(ranked.withColumn("_stem", stem).withColumn("_ext", ext))
 
     winners = ranked.filter(F.col("_k").isNull()).select(*keys)
     in_use = occupied.unionByName(winners)

@@ -20,6 +20,7 @@ from scanfiler.operators.documents import check_pages, pdf_files, split_pages, t
 from scanfiler.operators.ledger import ledger_paths
 from scanfiler.operators.naming import filed_names, output_dir, page_name, page_name_prefix, resolve_collisions
 from scanfiler.operators.orientation import resolve_orientation
+from scanfiler.session import materialize
 from scanfiler.sources import errors as error_log
 from scanfiler.sources.ledger import Ledger
 from scanfiler.sources.pagefiles import read_files, write_files
@@ -85,9 +86,16 @@ def quarantine_pages(plan: DataFrame, inbox_files: DataFrame) -> DataFrame:
     )
 
 
-def document_outcomes(inbox_files: DataFrame, ledger: DataFrame | None, plan: DataFrame) -> DataFrame:
-    """Per candidate: pages, failed pages, status (done, partial, failed) and whether the source may go."""
-    docs = with_facts(candidates(inbox_files, ledger).select("path", "content"), pages=False).select("path", "opens")
+def document_outcomes(
+    inbox_files: DataFrame, ledger: DataFrame | None, plan: DataFrame, facts: DataFrame | None = None
+) -> DataFrame:
+    """Per candidate: pages, failed pages, status (done, partial, failed) and whether the source may go.
+
+    ``facts`` are the candidates' facts (``path, opens``) when already computed.
+    """
+    if facts is None:
+        facts = with_facts(candidates(inbox_files, ledger).select("path", "content"), pages=False)
+    docs = facts.select("path", "opens")
     per_doc = plan.groupBy("path").agg(
         F.count("*").alias("pages"), F.count_if(F.col("outcome") == FAILED).alias("failed")
     )
@@ -113,7 +121,7 @@ class ArchiveRun:
     ledger_root: str
     plans_root: str
     errors_root: str
-    pages_root: str | None = None
+    pages_root: str
 
 
 def run_under(base: str) -> ArchiveRun:
@@ -129,11 +137,11 @@ def run_under(base: str) -> ArchiveRun:
     )
 
 
-PAGE_TABLE = "out_name string, path string, page_no int, rotation int, content binary, out_dir string"
+PAGE_TABLE = "out_name string, path string, page_no int, rotation int, outcome string, content binary, out_dir string"
 
 
 def read_page_table(spark: SparkSession, table: str) -> DataFrame:
-    """Filed pages of a run's page table; ``out_dir`` is read as text ('' at the root)."""
+    """Pages of a run's page table, filed (turned) and failed (as they were); ``out_dir`` is '' at the root."""
     pages = spark.read.schema(PAGE_TABLE).parquet(table)
     return pages.withColumn("out_dir", F.coalesce("out_dir", F.lit("")))
 
@@ -182,30 +190,23 @@ def file_archive(
 
     docs = pdf_files(inbox_files).join(plan.select("path").distinct(), "path", "left_semi").select("path", "content")
     pages = split_pages(docs).select("path", "page_no", "content").join(plan, ["path", "page_no"])
-    filed = pages.filter(F.col("outcome") == FILED).select(
-        "out_dir",
-        "out_name",
-        "path",
-        "page_no",
-        "rotation",
-        F.when(F.col("angle") == 0, F.col("content")).otherwise(turn_page("content", F.col("rotation"))).alias("content"),
-    )
-    if run.pages_root:
-        # The turned pages land once in a table partitioned by folder; the files
-        # are then written from that table, so no page is split or turned twice.
-        table = f"{run.pages_root.rstrip('/')}/batch_id={batch_id}"
-        filed.write.mode("overwrite").partitionBy("out_dir").parquet(table)
-        filed = read_page_table(spark, table)
-    write_files(filed.filter(F.col("content").isNotNull()), run.filed_root)
-    failed = pages.filter(F.col("outcome") == FAILED).select("out_dir", "out_name", "content")
-    write_files(failed.filter(F.col("content").isNotNull()), run.quarantine_root)
-
-    outcomes = document_outcomes(inbox_files, None if reset else known, plan)
+    turned = F.when((F.col("outcome") == FILED) & (F.col("angle") != 0), turn_page("content", F.col("rotation")))
+    # Every page is split (and turned) once, into a table partitioned by folder;
+    # the filed pages and the quarantined ones are then written from that table.
+    table = f"{run.pages_root.rstrip('/')}/batch_id={batch_id}"
+    pages.select(
+        "out_name", "path", "page_no", "rotation", "outcome", F.coalesce(turned, F.col("content")).alias("content"), "out_dir"
+    ).write.mode("overwrite").partitionBy("out_dir").parquet(table)
+    stored = read_page_table(spark, table).filter(F.col("content").isNotNull())
+    write_files(stored.filter(F.col("outcome") == FILED), run.filed_root)
+    write_files(stored.filter(F.col("outcome") == FAILED), run.quarantine_root)
+
+    facts = materialize(with_facts(candidates(inbox_files, None if reset else known).select("path", "content"), pages=False))
+    outcomes = document_outcomes(inbox_files, None if reset else known, plan, facts)
     finished = outcomes.filter(F.col("status") != "failed").select(
         "path", F.when(F.col("status") == "done", "ok").otherwise("partial").alias("status")
     )
     ledger.append(finished, batch_id)
-    facts = with_facts(candidates(inbox_files, None if reset else known).select("path", "content"), pages=False)
     page_problems = plan.filter(F.col("outcome") == FAILED).select(
         "path",
         "page_no",

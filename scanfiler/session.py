@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the archive jobs are written for. Page bytes cross into Python in
 # Arrow batches, so batches are capped by bytes as well as rows: one PDF can be
@@ -64,24 +64,38 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Used right after an expensive step (parsing document bytes in Python)
+    whose result feeds several branches of a plan: without it each branch,
+    and each sampling pass of a range partitioning, would parse the bytes
+    again. The checkpoint is reliable storage, so a lost executor costs a
+    re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of every executor.
+    """Make this package importable by the Python workers of a local session.
 
-    The jobs run Python code on executors (PDF reading, page writing), so the
-    package is zipped once per application on the driver and added with
-    ``addPyFile``, which Spark distributes to each executor.
+    The jobs run Python code on executors (PDF reading, page writing). On a
+    cluster the package is installed on every node or passed with
+    ``--py-files``; a local session gets it zipped once per application into
+    its work folder and added with ``addPyFile``.
     """
     import zipfile
     from pathlib import Path
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package = Path(__file__).resolve().parent
-    folder = tempfile.mkdtemp(prefix="scanfiler-package-")
+    folder = work_dir(spark, "package").removeprefix("file:")
     archive = os.path.join(folder, "scanfiler.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for file in package.rglob("*"):

@@ -34,7 +34,7 @@ def test_file_archive_writes_every_planned_page_once(spark, small):
         assert d["declared_pages"] == 1 and d["rotations"] == [r.rotation]
 
     # The page table holds the same pages, partitioned by folder.
-    table = filing.read_page_table(spark, f"{run.pages_root}/batch_id={batch}")
+    table = filing.read_page_table(spark, f"{run.pages_root}/batch_id={batch}").filter(F.col("outcome") == "filed")
     assert sorted((r.out_dir, r.out_name) for r in table.select("out_dir", "out_name").collect()) == sorted(
         (r.out_dir, r.out_name) for r in filed
     )
