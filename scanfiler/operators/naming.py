@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scanfiler.functions import paths as P
 from scanfiler.functions.names import clean_name
 from scanfiler.operators.ordering import rank_within
+from scanfiler.session import materialize
 
 # Longest path that common file systems and tools accept.
 MAX_PATH_CHARS = 260
@@ -88,8 +89,6 @@ def resolve_collisions(named: DataFrame, occupied: DataFrame, order: tuple[str,
     ``m`` occupied names of that form) in chunks, removing the occupied ones
     with an anti join, and ranking the rest.
     """
-    from scanfiler.session import materialize
-
     keys = ["out_dir", "name"]
     # The names feed several branches below; compute them once.
     named = materialize(named)
@@ -186,9 +185,143 @@ def _claim(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["parent", "path", "kind", "new_name"])
 
 
-def _family_root(name: F.Column) -> F.Column:
-    """Names that suffixes could make equal share a root: the stem without trailing ``_<digits>`` groups."""
-    return F.regexp_replace(P.stem(name), r"(_[0-9]+)+\z", "")
+# A fallback name is ``stem_<i>.ext`` with ``i`` written without leading zeros.
+_TRAILING = r"(?s)^(.*)_([1-9][0-9]{0,17})\z"
+
+
+def _up(stem: F.Column) -> F.Column:
+    """The stem a fallback name was made from, or null: ``a_1_2`` gives ``a_1``."""
+    return F.when(stem.rlike(_TRAILING), F.regexp_extract(stem, _TRAILING, 1))
+
+
+def _index(stem: F.Column) -> F.Column:
+    """The ``i`` of a fallback stem ``s_<i>``, or null."""
+    return F.when(stem.rlike(_TRAILING), F.regexp_extract(stem, _TRAILING, 2).cast("long"))
+
+
+def _trailing_groups(stem: F.Column) -> F.Column:
+    """How many ``_<digits>`` groups end the stem."""
+    tail = F.regexp_extract(stem, r"((?:_[0-9]+)+)\z", 1)
+    return F.when(tail == "", F.lit(0)).otherwise(F.size(F.split(tail, "_")) - 1)
+
+
+def _as_fallback(name: F.Column) -> tuple[F.Column, F.Column]:
+    """A name as ``(family, i)``: the clean name whose fallbacks include it, and its index."""
+    stem, ext = P.stem(name), P.suffix(name)
+    return F.concat(_up(stem), ext), _index(stem)
+
+
+def _contested(claimants: DataFrame, current: DataFrame) -> DataFrame:
+    """Claim groups whose outcome depends on claim order: ``parent, clean, root, reach``.
+
+    A claim group is the claimants of one folder with one clean name. A group
+    is contested when two or more claimants share the name or an entry has it
+    now; only then can a claimant fall back to ``stem_<i>.ext``. A group of
+    ``n`` claimants uses at most the first ``n`` indices that no entry or
+    clean name holds, so its fallbacks reach ``i <= reach``, with ``reach = n
+    + #{j : t_j - j < n}`` over the held indices ``t_1 < t_2 < ...``. A group
+    whose clean name is such a reachable fallback is contested too, and so
+    on down the chain. Each contested group gets the topmost contested group
+    of its chain as ``root``; groups with different roots never take each
+    other's names, and the chains stay short however large the folder.
+    """
+    groups = claimants.groupBy("parent", "clean", "stem", "ext").agg(F.count("*").alias("_n"))
+    family, index = _as_fallback(F.col("clean"))
+    groups = materialize(groups.withColumn("_family", family).withColumn("_i", index))
+
+    # Held indices per family: current names and clean names of the form stem_<i>.ext.
+    names = current.select("parent", "name").unionByName(groups.select("parent", F.col("clean").alias("name"))).distinct()
+    held_family, held_index = _as_fallback(F.col("name"))
+    held = names.select("parent", held_family.alias("clean"), held_index.alias("_t")).filter(F.col("clean").isNotNull())
+    held = rank_within(held.distinct(), ["parent", "clean"], ["_t"], out="_j")
+    below = held.join(groups.select("parent", "clean", "_n"), ["parent", "clean"]).filter(
+        F.col("_t") - F.col("_j") < F.col("_n")
+    )
+    skipped = below.groupBy("parent", "clean").agg(F.count("*").alias("_skipped"))
+    reach = groups.join(skipped, ["parent", "clean"], "left").select(
+        "parent", "clean", (F.col("_n") + F.coalesce("_skipped", F.lit(0))).alias("reach")
+    )
+
+    taken_now = current.select("parent", F.col("name").alias("clean")).distinct()
+    direct = groups.filter(F.col("_n") > 1).select("parent", "clean").unionByName(
+        groups.join(taken_now, ["parent", "clean"], "left_semi").select("parent", "clean")
+    )
+    depth = groups.agg(F.max(_trailing_groups(F.col("stem")))).first()[0] or 0
+    # Links from a group to the family its name is a fallback of, within that family's reach.
+    links = (
+        groups.filter(F.col("_family").isNotNull())
+        .join(reach.select("parent", F.col("clean").alias("_family"), F.col("reach").alias("_reach")), ["parent", "_family"])
+        .filter(F.col("_i") <= F.col("_reach"))
+        .select("parent", "clean", "_family")
+    )
+    links = materialize(links)
+    contested = direct.distinct()
+    for _ in range(depth):
+        reached = links.join(contested.select("parent", F.col("clean").alias("_family")), ["parent", "_family"], "left_semi")
+        contested = materialize(contested.unionByName(reached.select("parent", "clean")).distinct())
+    # Walk each chain up while the group above is contested too.
+    up = links.join(contested, ["parent", "clean"], "left_semi").join(
+        contested.select("parent", F.col("clean").alias("_family")), ["parent", "_family"], "left_semi"
+    )
+    roots = contested.withColumn("root", F.col("clean"))
+    for _ in range(depth):
+        stepped = roots.join(up, ["parent", "clean"], "left").join(
+            roots.select("parent", F.col("clean").alias("_family"), F.col("root").alias("_up_root")),
+            ["parent", "_family"],
+            "left",
+        )
+        roots = materialize(stepped.select("parent", "clean", F.coalesce("_up_root", "root").alias("root")))
+    return materialize(roots.join(reach, ["parent", "clean"]))
+
+
+def _contested_claims(claimants: DataFrame, current: DataFrame, roots: DataFrame) -> DataFrame:
+    """Claims of the contested groups, made one at a time within each chain."""
+    mine = claimants.join(roots, ["parent", "clean"])
+    # Current names that can block a chain: its clean names and the fallbacks within reach.
+    by_name = roots.select("parent", F.col("clean").alias("name"), F.col("root").alias("_r1"))
+    by_family = roots.select("parent", F.col("clean").alias("_family"), F.col("root").alias("_r2"), "reach")
+    family, index = _as_fallback(F.col("name"))
+    names = current.select("parent", "path", "kind", "name", family.alias("_family"), index.alias("_i"))
+    blocking = (
+        names.join(by_name, ["parent", "name"], "left")
+        .join(by_family, ["parent", "_family"], "left")
+        .select(
+            "parent",
+            "path",
+            "kind",
+            "name",
+            F.coalesce("_r1", F.when(F.col("_i") <= F.col("reach"), F.col("_r2"))).alias("root"),
+        )
+        .filter(F.col("root").isNotNull())
+    )
+    rows = mine.select(
+        "parent",
+        "root",
+        "path",
+        "kind",
+        "name",
+        "clean",
+        F.lit(False).alias("current"),
+        F.lit(True).alias("claims"),
+        F.when(F.col("kind") == "file", 0).otherwise(1).alias("kind_order"),
+        "ext",
+        "stem",
+    ).unionByName(
+        blocking.select(
+            "parent",
+            "root",
+            "path",
+            "kind",
+            "name",
+            F.col("name").alias("clean"),
+            F.lit(True).alias("current"),
+            F.lit(False).alias("claims"),
+            F.lit(0).alias("kind_order"),
+            P.suffix("name").alias("ext"),
+            P.stem("name").alias("stem"),
+        )
+    )
+    return rows.groupBy("parent", "root").applyInPandas(_claim, _CLAIM_SCHEMA)
 
 
 def plan_renames(entries: DataFrame) -> DataFrame:
@@ -201,48 +334,26 @@ def plan_renames(entries: DataFrame) -> DataFrame:
     else the first free ``stem_<i>.ext``; a name is taken if an entry of the
     folder has it now or an earlier claimant took it.
 
-    Claims can only interfere within one family of names (same extension, same
-    stem once trailing ``_<digits>`` groups are removed), so claims run per
-    folder and family rather than per folder.
+    Most claimants meet no other: their clean name is theirs alone and nobody
+    has it now, so they take it directly. Only the contested chains of names
+    (see :func:`_contested`) are claimed one at a time, each chain on its own,
+    so a folder holding a large share of the tree is not one task.
     """
     cleaned = entries.withColumn("clean", clean_name("name", F.col("kind"))).withColumn(
         "status",
         F.when(F.col("clean") == "", "invalid").when(F.col("clean") == F.col("name"), "unchanged").otherwise("renamed"),
     )
+    cleaned = materialize(cleaned)
     claimants = cleaned.filter(F.col("status") == "renamed").select(
-        "parent",
-        "path",
-        "kind",
-        "name",
-        "clean",
-        F.lit(False).alias("current"),
-        F.lit(True).alias("claims"),
-        F.when(F.col("kind") == "file", 0).otherwise(1).alias("kind_order"),
-        _family_root(F.col("clean")).alias("root"),
-        P.suffix("clean").alias("ext"),
-        P.stem("clean").alias("stem"),
-    )
-    current = cleaned.select(
-        "parent",
-        "path",
-        "kind",
-        "name",
-        "clean",
-        F.lit(True).alias("current"),
-        F.lit(False).alias("claims"),
-        F.lit(0).alias("kind_order"),
-        _family_root(F.col("name")).alias("root"),
-        P.suffix("name").alias("ext"),
-        P.stem("name").alias("stem"),
+        "parent", "path", "kind", "name", "clean", P.stem("clean").alias("stem"), P.suffix("clean").alias("ext")
     )
-    # Only families with a claimant need the current names that could block it.
-    families = claimants.select("parent", "root", "ext").distinct()
-    blocking = current.join(families, ["parent", "root", "ext"], "left_semi")
-    claims = (
-        claimants.unionByName(blocking)
-        .groupBy("parent", "root", "ext")
-        .applyInPandas(_claim, _CLAIM_SCHEMA)
+    current = cleaned.select("parent", "path", "kind", "name")
+    roots = _contested(claimants, current)
+    ordered = _contested_claims(claimants, current, roots)
+    direct = claimants.join(roots, ["parent", "clean"], "left_anti").select(
+        "parent", "path", "kind", F.col("clean").alias("new_name")
     )
+    claims = ordered.unionByName(direct)
     named = cleaned.join(claims.select("path", "kind", "new_name"), ["path", "kind"], "left").withColumn(
         "new_name", F.coalesce("new_name", "name")
     )
