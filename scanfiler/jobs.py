@@ -511,9 +511,7 @@ def shuffle_pages(
     spark: SparkSession, root: str, seed: int = DEFAULT_SEED, page_cap: int | None = sampling.PAGE_CAP
 ) -> DataFrame:
     """The pages of the sampled documents in seeded random order, capped."""
-    facts = _inbox_facts(Archive(spark, root))
-    chosen = sampling.sample_documents(facts.filter("opens"), seed)
-    pages = documents.page_rows(facts.join(chosen, "path", "left_semi"))
+    pages = samples.sampled_pages(Archive(spark, root).inbox_files, seed)
     return sampling.shuffle_pages(pages, seed, page_cap)
 
 

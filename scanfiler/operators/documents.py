@@ -57,14 +57,23 @@ def _facts_frame(content: pd.Series, with_pages: bool) -> pd.DataFrame:
     )
 
 
-@F.pandas_udf(FACTS)
-def pdf_facts(content: pd.Series) -> pd.DataFrame:
+def _once(udf):
+    """``udf`` marked so that the optimizer evaluates it once per row.
+
+    The functions here are deterministic, but a filter on one field of their
+    result would otherwise be pushed below the projection that computes it,
+    and every document would be parsed twice: once for the filter and once
+    for the other fields.
+    """
+    return udf.asNondeterministic()
+
+
+def _pdf_facts(content: pd.Series) -> pd.DataFrame:
     """Status, declared ``/Count``, page objects and their ``/Rotate`` of each file."""
     return _facts_frame(content, with_pages=True)
 
 
-@F.pandas_udf(FACTS)
-def pdf_declared(content: pd.Series) -> pd.DataFrame:
+def _pdf_declared(content: pd.Series) -> pd.DataFrame:
     """Like :func:`pdf_facts`, reading only the trailer, catalog and page-tree root.
 
     ``real_pages`` and ``rotations`` stay null and a file that opens gets status
@@ -73,6 +82,10 @@ def pdf_declared(content: pd.Series) -> pd.DataFrame:
     return _facts_frame(content, with_pages=False)
 
 
+pdf_facts = _once(F.pandas_udf(_pdf_facts, FACTS))
+pdf_declared = _once(F.pandas_udf(_pdf_declared, FACTS))
+
+
 def opens(status: Column | str = "status") -> Column:
     """True when the page tree of the file can be reached."""
     c = F.col(status) if isinstance(status, str) else status
@@ -181,8 +194,7 @@ def check_pages(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(lambda it: _split_batches(it, keep_content=False), PAGES)
 
 
-@F.pandas_udf(T.BinaryType())
-def turn_page(content: pd.Series, rotation: pd.Series) -> pd.Series:
+def _turn_page(content: pd.Series, rotation: pd.Series) -> pd.Series:
     """The one-page PDF with its page's ``/Rotate`` set to ``rotation``."""
     return pd.Series(
         [None if b is None or pd.isna(r) else pdf.set_rotation(b, int(r)) for b, r in zip(content, rotation)],
@@ -210,8 +222,7 @@ def merge_pages(pages: DataFrame, group: str = "path", order: str = "page_no") -
     )
 
 
-@F.pandas_udf(T.StructType([T.StructField("declared_pages", T.IntegerType()), T.StructField("rotation", T.IntegerType())]))
-def first_page_facts(content: pd.Series) -> pd.DataFrame:
+def _first_page_facts(content: pd.Series) -> pd.DataFrame:
     """Declared ``/Count`` and the first page's ``/Rotate`` of each file (nulls if it does not open)."""
     declared, rotation = [], []
     for b in content:
@@ -220,3 +231,12 @@ def first_page_facts(content: pd.Series) -> pd.DataFrame:
         declared.append(d["declared_pages"] if ok else None)
         rotation.append(d["rotations"][0] if ok and d["rotations"] else None)
     return pd.DataFrame({"declared_pages": pd.array(declared, dtype="Int32"), "rotation": pd.array(rotation, dtype="Int32")})
+
+
+turn_page = _once(F.pandas_udf(_turn_page, T.BinaryType()))
+first_page_facts = _once(
+    F.pandas_udf(
+        _first_page_facts,
+        T.StructType([T.StructField("declared_pages", T.IntegerType()), T.StructField("rotation", T.IntegerType())]),
+    )
+)

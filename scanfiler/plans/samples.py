@@ -19,9 +19,23 @@ from pyspark.sql import functions as F
 from scanfiler.functions import pdf
 from scanfiler.operators import sampling
 from scanfiler.operators.documents import page_rows, pdf_files, split_pages, with_facts
+from scanfiler.session import materialize
 from scanfiler.sources.pagefiles import write_files
 
 
+def sampled_pages(inbox_files: DataFrame, seed: int, n: int = sampling.SAMPLE_SIZE) -> DataFrame:
+    """``path, page_no, rotation`` of every page of the sampled documents.
+
+    The whole inbox is read once, for the declared facts that decide which
+    files open; the page objects are then read for the ``n`` sampled files
+    only. The sample is stored once, as later steps use it more than once.
+    """
+    population = with_facts(pdf_files(inbox_files).select("path", "content"), pages=False).filter("opens")
+    chosen = materialize(sampling.sample_documents(population, seed, n))
+    docs = pdf_files(inbox_files).join(chosen, "path", "left_semi").select("path", "content")
+    return materialize(page_rows(with_facts(docs)))
+
+
 def sample_pages(
     inbox_files: DataFrame,
     seed: int,
@@ -30,9 +44,7 @@ def sample_pages(
     p: float = sampling.ROTATE_PROBABILITY,
 ) -> DataFrame:
     """The kept pages: ``position, path, page_no, injected_angle, rotation``."""
-    facts = with_facts(pdf_files(inbox_files).select("path", "content"))
-    chosen = sampling.sample_documents(facts.filter("opens"), seed, n)
-    pages = page_rows(facts.join(chosen, "path", "left_semi"))
+    pages = sampled_pages(inbox_files, seed, n)
     kept = sampling.shuffle_pages(pages, seed, page_cap)
     return kept.join(pages, ["path", "page_no"]).select(
         "position", "path", "page_no", sampling.injected_angle(seed, p).alias("injected_angle"), "rotation"
