@@ -23,7 +23,7 @@ from scanfiler.operators.orientation import resolve_orientation
 from scanfiler.session import materialize
 from scanfiler.sources import errors as error_log
 from scanfiler.sources.ledger import Ledger
-from scanfiler.sources.pagefiles import read_files, write_files
+from scanfiler.sources.pagefiles import write_files
 
 FILED = "filed"
 FAILED = "failed"
@@ -146,6 +146,18 @@ def read_page_table(spark: SparkSession, table: str) -> DataFrame:
     return pages.withColumn("out_dir", F.coalesce("out_dir", F.lit("")))
 
 
+def _earlier_names(spark: SparkSession, run: ArchiveRun, batch_id: int) -> DataFrame:
+    """``out_dir, name`` of the pages this run filed in batches other than ``batch_id``."""
+    schema = "out_dir string, out_name string, outcome string, batch_id long"
+    try:
+        plans = spark.read.schema(schema).parquet(run.plans_root)
+    except Exception:  # no batch stored yet
+        return spark.createDataFrame([], "out_dir string, name string")
+    return plans.filter((F.col("batch_id") != batch_id) & (F.col("outcome") == FILED)).select(
+        "out_dir", F.col("out_name").alias("name")
+    )
+
+
 def _stored_plan(spark: SparkSession, run: ArchiveRun, batch_id: int) -> DataFrame | None:
     path = f"{run.plans_root.rstrip('/')}/batch_id={batch_id}"
     try:
@@ -182,9 +194,11 @@ def file_archive(
         known = known.filter(F.col("batch_id") != batch_id)
     plan = _stored_plan(spark, run, batch_id)
     if plan is None:
-        occupied_files = filed_files.select("path").unionByName(read_files(spark, run.filed_root).select("path"))
+        # Names this run gave out in earlier batches are read from their stored
+        # plans, not by listing the filed tree, which grows with every batch.
+        occupied = filed_names(filed_files).unionByName(_earlier_names(spark, run, batch_id))
         pages = check_pages(candidates(inbox_files, None if reset else known).select("path", "content"))
-        plan = plan_pages(pages, trials, filed_names(occupied_files))
+        plan = plan_pages(pages, trials, occupied)
         plan.write.mode("overwrite").parquet(f"{run.plans_root.rstrip('/')}/batch_id={batch_id}")
         plan = _stored_plan(spark, run, batch_id)
 

@@ -82,6 +82,9 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the archive at ``root``."""
+    from scanfiler.session import ship_package
+
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scanfiler.plans import archive as filing
 from scanfiler.sources.ledger import Ledger
+from scanfiler.sources.pagefiles import register
 from scanfiler.streaming.sources import run_to_end
 
 
@@ -30,7 +31,12 @@ def run_stream_archive(
     first_batch = Ledger(spark, run.ledger_root).next_batch_id(base_ledger.select("batch_id"))
     first_batch = _fixed_first_batch(spark, checkpoint, first_batch)
 
+    # The stream runs each batch in a copy of the session made at start, and
+    # data sources are registered per session: register the page writer first.
+    register(spark)
+
     def file_batch(batch: DataFrame, epoch: int) -> None:
+        register(batch.sparkSession)
         filing.file_archive(
             spark, batch, trials, filed_files, run, base_ledger=base_ledger, batch_id=first_batch + epoch
         )

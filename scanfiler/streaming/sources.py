@@ -20,12 +20,16 @@ from scanfiler.sources.tables import FILES, SCHEMAS
 # Files are taken however old their modification time is.
 MAX_FILE_AGE = "36500d"
 
+# The fixed schema of Spark's binaryFile source, declared as streams require.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def inbox_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int = 100) -> DataFrame:
     """Arriving inbox files as a stream of ``path, modified, length, content``."""
     if fmt == "binaryFile":
         raw = (
             spark.readStream.format("binaryFile")
+            .schema(BINARY_FILE)
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.[pP][dD][fF]")
             .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -56,6 +60,13 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
 
 def run_to_end(writer, timeout_s: float | None = None) -> None:
     """Process everything available now, then stop (``trigger(availableNow=True)``)."""
+    from pyspark.sql import SparkSession
+
+    from scanfiler.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.isActive:
