@@ -118,11 +118,13 @@ def scan_files(spark: SparkSession, root: str, report_root: str | None = None) -
     """Every inbox PDF with its bytes, hidden and empty ones included.
 
     The PDFs a plain file reader would skip (empty, or hidden by a leading
-    ``_`` or ``.``) are written as a report to ``report_root``.
+    ``_`` or ``.``) are appended, with the time of this run, to the report
+    at ``report_root``.
     """
     files = Archive(spark, root).inbox_files
     report = _folder(spark, report_root, "skipped-files")
-    inventory.unlisted_files(files).write.mode("overwrite").parquet(report)
+    at = F.lit(error_log.now()).cast("timestamp").alias("reported_at")
+    inventory.unlisted_files(files).select(at, "*").write.mode("append").parquet(report)
     return inventory.scan_files(files)
 
 
@@ -164,8 +166,8 @@ def declared_vs_actual_pages(spark: SparkSession, root: str) -> DataFrame:
 def validate_inbox(spark: SparkSession, root: str, quarantine_root: str | None = None) -> DataFrame:
     """Every inbox file classified as usable or bad, with the reason.
 
-    The files that are not ``ok`` are written with their status to the
-    quarantine table at ``quarantine_root``.
+    The files that are not ``ok`` are appended with their status and the
+    time of this run to the quarantine table at ``quarantine_root``.
     """
     facts = with_facts(Archive(spark, root).inbox_files.select("path", "length", "content")).checkpoint()
     status = (
@@ -182,9 +184,9 @@ def validate_inbox(spark: SparkSession, root: str, quarantine_root: str | None =
         F.when(counted, F.col("real_pages")).alias("real_pages"),
     )
     quarantine = _folder(spark, quarantine_root, "inbox-quarantine")
-    result.filter(F.col("status") != "ok").select("path", F.col("status").alias("reason"), "length").write.mode(
-        "overwrite"
-    ).parquet(quarantine)
+    at = F.lit(error_log.now()).cast("timestamp").alias("quarantined_at")
+    bad = result.filter(F.col("status") != "ok").select(at, "path", F.col("status").alias("reason"), "length")
+    bad.write.mode("append").parquet(quarantine)
     return result
 
 
@@ -360,9 +362,32 @@ def orphan_outputs(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- ledger
 
 
-def update_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger as a set, with each path's latest status."""
-    return ledger.update_ledger(Archive(spark, root).done_ledger)
+def update_ledger(
+    spark: SparkSession,
+    root: str,
+    finished: DataFrame | None = None,
+    ledger_root: str | None = None,
+    reset: bool = False,
+) -> DataFrame:
+    """The ledger as a set, with each path's latest status.
+
+    With ``finished`` (``path, status`` of documents just finished), one row
+    per document is first appended to the ledger store at ``ledger_root``
+    under a new batch id, one more than any recorded. ``reset`` starts from an
+    empty ledger: the archive's ledger is then left out, and ``ledger_root``
+    should name a new folder.
+    """
+    from scanfiler.sources.ledger import Ledger
+
+    base = Archive(spark, root).done_ledger
+    if finished is None and ledger_root is None:
+        return ledger.update_ledger(base)
+    store = Ledger(spark, _folder(spark, ledger_root, "ledger"))
+    known = None if reset else base
+    if finished is not None:
+        store.append(finished.select("path", "status").dropDuplicates(["path"]), store.next_batch_id(known))
+    rows = store.read() if reset else store.read().unionByName(base)
+    return ledger.update_ledger(rows)
 
 
 def skip_processed(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,7 @@ class Ledger:
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.lit(at).cast("timestamp").alias("recorded_at"),
         )
+        # Replaces only this batch's own folder, left by an earlier attempt of the same batch.
         rows.drop("batch_id").write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
     def reset(self, new_root: str) -> "Ledger":
