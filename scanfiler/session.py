@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     # RocksDB keeps it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lineage is cut with checkpoint() into the shared folder; Spark removes
+    # those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
