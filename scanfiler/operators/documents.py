@@ -126,7 +126,9 @@ def page_rows(facts: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- page bytes
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch], keep_content: bool = True) -> Iterator[pa.RecordBatch]:
+def _split_batches(
+    batches: Iterator[pa.RecordBatch], keep_content: bool = True, report_unopened: bool = False
+) -> Iterator[pa.RecordBatch]:
     out = {name: [] for name in PAGES.fieldNames()}
     size = 0
 
@@ -154,11 +156,19 @@ def _split_batches(batches: Iterator[pa.RecordBatch], keep_content: bool = True)
         contents = batch.column("content").to_pylist()
         for path, data in zip(paths, contents):
             doc = pdf.open_document(data)
-            if doc is None:
-                continue
-            try:
-                pages = doc.pages()
-            except (pdf.PdfError, ValueError, RecursionError):
+            pages = None
+            if doc is not None:
+                try:
+                    pages = doc.pages()
+                except (pdf.PdfError, ValueError, RecursionError):
+                    pages = None
+            if pages is None:
+                if report_unopened:
+                    # One row without a page number names the file and why it does not open.
+                    for key in ("path", "page_no", "page_count", "rotation", "content", "error"):
+                        out[key].append(None)
+                    out["path"][-1] = path
+                    out["error"][-1] = pdf.classify(data) if doc is None else pdf.UNREADABLE
                 continue
             for i, page in enumerate(pages, start=1):
                 try:
@@ -189,9 +199,16 @@ def split_pages(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_split_batches, PAGES)
 
 
-def check_pages(files: DataFrame) -> DataFrame:
-    """Like :func:`split_pages`, copying each page to prove it can be copied, but keeping no bytes."""
-    return files.select("path", "content").mapInArrow(lambda it: _split_batches(it, keep_content=False), PAGES)
+def check_pages(files: DataFrame, report_unopened: bool = False) -> DataFrame:
+    """Like :func:`split_pages`, copying each page to prove it can be copied, but keeping no bytes.
+
+    With ``report_unopened``, a file that does not open gives one row with a
+    null ``page_no`` and its status (``empty``, ``not_pdf``, ``unreadable``) as
+    ``error``, so one pass over the bytes serves both pages and open errors.
+    """
+    return files.select("path", "content").mapInArrow(
+        lambda it: _split_batches(it, keep_content=False, report_unopened=report_unopened), PAGES
+    )
 
 
 def _turn_page(content: pd.Series, rotation: pd.Series) -> pd.Series:

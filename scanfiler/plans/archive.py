@@ -86,26 +86,22 @@ def quarantine_pages(plan: DataFrame, inbox_files: DataFrame) -> DataFrame:
     )
 
 
-def document_outcomes(
-    inbox_files: DataFrame, ledger: DataFrame | None, plan: DataFrame, facts: DataFrame | None = None
-) -> DataFrame:
+def document_outcomes(inbox_files: DataFrame, ledger: DataFrame | None, plan: DataFrame) -> DataFrame:
     """Per candidate: pages, failed pages, status (done, partial, failed) and whether the source may go.
 
-    ``facts`` are the candidates' facts (``path, opens``) when already computed.
+    A candidate with no page in the plan did not open (or has no pages) and
+    is ``failed``; only paths are read, never document bytes.
     """
-    if facts is None:
-        facts = with_facts(candidates(inbox_files, ledger).select("path", "content"), pages=False)
-    docs = facts.select("path", "opens")
+    docs = candidates(inbox_files, ledger).select("path")
     per_doc = plan.groupBy("path").agg(
         F.count("*").alias("pages"), F.count_if(F.col("outcome") == FAILED).alias("failed")
     )
     out = docs.join(per_doc, "path", "left").select(
         "path",
-        "opens",
         F.coalesce("pages", F.lit(0)).cast("int").alias("pages"),
         F.coalesce("failed", F.lit(0)).cast("int").alias("failed"),
     )
-    status = F.when(~F.col("opens") | (F.col("pages") == 0), "failed").when(F.col("failed") > 0, "partial").otherwise("done")
+    status = F.when(F.col("pages") == 0, "failed").when(F.col("failed") > 0, "partial").otherwise("done")
     return out.select("path", status.alias("status"), "pages", "failed", (status == "done").alias("removable"))
 
 
@@ -192,15 +188,18 @@ def file_archive(
         batch_id = ledger.next_batch_id(base_ledger)
     else:
         known = known.filter(F.col("batch_id") != batch_id)
+    todo = candidates(inbox_files, None if reset else known).select("path", "content")
     plan = _stored_plan(spark, run, batch_id)
+    unopened = None
     if plan is None:
         # Names this run gave out in earlier batches are read from their stored
         # plans, not by listing the filed tree, which grows with every batch.
         occupied = filed_names(filed_files).unionByName(_earlier_names(spark, run, batch_id))
-        pages = check_pages(candidates(inbox_files, None if reset else known).select("path", "content"))
-        plan = plan_pages(pages, trials, occupied)
+        checked = materialize(check_pages(todo, report_unopened=True))
+        plan = plan_pages(checked.filter(F.col("page_no").isNotNull()), trials, occupied)
         plan.write.mode("overwrite").parquet(f"{run.plans_root.rstrip('/')}/batch_id={batch_id}")
         plan = _stored_plan(spark, run, batch_id)
+        unopened = checked.filter(F.col("page_no").isNull()).select("path", F.col("error").alias("status"))
 
     docs = pdf_files(inbox_files).join(plan.select("path").distinct(), "path", "left_semi").select("path", "content")
     pages = split_pages(docs).select("path", "page_no", "content").join(plan, ["path", "page_no"])
@@ -215,8 +214,7 @@ def file_archive(
     write_files(stored.filter(F.col("outcome") == FILED), run.filed_root)
     write_files(stored.filter(F.col("outcome") == FAILED), run.quarantine_root)
 
-    facts = materialize(with_facts(candidates(inbox_files, None if reset else known).select("path", "content"), pages=False))
-    outcomes = document_outcomes(inbox_files, None if reset else known, plan, facts)
+    outcomes = document_outcomes(inbox_files, None if reset else known, plan)
     finished = outcomes.filter(F.col("status") != "failed").select(
         "path", F.when(F.col("status") == "done", "ok").otherwise("partial").alias("status")
     )
@@ -229,5 +227,8 @@ def file_archive(
         F.lit("error").alias("level"),
         F.lit("page could not be extracted, turned or saved").alias("message"),
     )
-    error_log.append_errors(error_log.open_errors(facts).unionByName(page_problems), run.errors_root)
+    if unopened is None:  # a replayed batch, whose plan was stored by an earlier attempt
+        unopened = with_facts(todo, pages=False).filter(~F.col("opens")).select("path", "status")
+    opening = error_log.open_errors(unopened.withColumn("opens", F.lit(False)))
+    error_log.append_errors(opening.unionByName(page_problems), run.errors_root)
     return batch_id, plan

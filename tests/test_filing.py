@@ -62,3 +62,16 @@ def test_stopped_run_reuses_its_stored_plan(spark, small):
     batch2, plan2 = filing.file_archive(spark, a.inbox_files, a.osd_trials, a.filed_files, run, base_ledger=a.done_ledger)
     assert batch2 == batch
     assert sorted(map(tuple, plan2.collect())) == stored
+
+
+def test_error_log_names_each_candidate_that_does_not_open(spark, medium):
+    from scanfiler.sources import errors as error_log
+    from tests import brute
+
+    a = Archive(spark, medium)
+    run = _run(tempfile.mkdtemp(prefix="filing-"))
+    filing.file_archive(spark, a.inbox_files, a.osd_trials, a.filed_files, run, base_ledger=a.done_ledger)
+    done = {r.path.removesuffix("\r") for r in a.done_ledger.select("path").collect()}
+    bad = {p for p, f in brute.facts(medium).items() if p not in done and f["status"] not in pdf.OPENS}
+    logged = error_log.read_errors(spark, run.errors_root).filter(F.col("stage") == "open").collect()
+    assert {r.path for r in logged} == bad and bad
