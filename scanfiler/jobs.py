@@ -492,8 +492,8 @@ def plan_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_pages(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:
     """File the archive and return the pages set aside, unrotated, under their assigned names."""
-    a, _, plan = _file(spark, root, run, False, "quarantine-pages")
-    return filing.quarantine_pages(plan, a.inbox_files)
+    _, _, plan = _file(spark, root, run, False, "quarantine-pages")
+    return filing.quarantine_pages(plan)
 
 
 def document_outcomes(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:

@@ -74,14 +74,12 @@ def process_archive(inbox_files: DataFrame, ledger: DataFrame | None, trials: Da
     return plan_pages(pages, trials, filed_names(filed_files))
 
 
-def quarantine_pages(plan: DataFrame, inbox_files: DataFrame) -> DataFrame:
-    """Failed pages under their assigned names, with their original ``/Rotate``."""
-    failed = plan.filter(F.col("outcome") == FAILED).select("path", "page_no", "out_dir", "out_name")
-    original = with_facts(pdf_files(inbox_files).join(failed.select("path").distinct(), "path", "left_semi"))
-    rotations = original.select("path", F.posexplode("rotations").alias("pos", "rotation")).select(
-        "path", (F.col("pos") + 1).alias("page_no"), "rotation"
-    )
-    return failed.join(rotations, ["path", "page_no"], "left").select(
+def quarantine_pages(plan: DataFrame) -> DataFrame:
+    """Failed pages under their assigned names, with their original ``/Rotate``.
+
+    The plan keeps a failed page's rotation as it was, so no bytes are read.
+    """
+    return plan.filter(F.col("outcome") == FAILED).select(
         "path", "page_no", "out_dir", "out_name", F.col("rotation").cast("int")
     )
 
