@@ -172,6 +172,13 @@ def file_archive(
 ) -> tuple[int, DataFrame]:
     """File every unrecorded inbox PDF; return the batch id and its stored plan.
 
+    In order: one pass over the candidates' bytes finds their pages (and the
+    files that do not open); the plan is stored; each planned page is split
+    and turned once into the run's page table, partitioned by ``out_dir``;
+    filed and quarantined files are written from that table, never over an
+    existing file; ``ok`` and ``partial`` documents are recorded in the
+    ledger; and open and page errors are appended to the error log.
+
     ``base_ledger`` holds ledger rows recorded elsewhere (it is ignored, like
     the run's own ledger, when ``reset`` is set). The plan of a batch is stored
     before any page is written; when a stored plan has no ledger rows yet, an
