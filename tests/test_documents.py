@@ -3,12 +3,10 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from scanfiler import jobs
 from scanfiler.functions import pdf
 from tests import brute
-from tests.helpers import rows_of_spark
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
