@@ -342,6 +342,11 @@ def empty_folders(spark: SparkSession, root: str) -> DataFrame:
     return audit.empty_folders(a.folders, a.inbox_files, a.filed_files)
 
 
+def filed_tree_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Filed files and bytes per UTC day, with a running total of files."""
+    return audit.filed_tree_growth(Archive(spark, root).filed_files)
+
+
 def index_filed_tree(spark: SparkSession, root: str) -> DataFrame:
     """Folder, base, page, suffix and backup flag of every filed file."""
     return audit.index_filed_tree(_filed_facts(Archive(spark, root)))

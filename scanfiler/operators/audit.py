@@ -281,3 +281,17 @@ def orphan_outputs(filed_files: DataFrame, inbox_facts: DataFrame, ledger_paths:
     )
     matched = forms.join(known, ["out_dir", "_prefix"]).filter(F.col("_k") <= F.col("_last")).select("path").distinct()
     return files.join(matched, "path", "left_anti").select("path", "out_dir")
+
+
+def filed_tree_growth(filed_files: DataFrame) -> DataFrame:
+    """Files and bytes entering the filed tree per UTC day of their file time, with a running total.
+
+    The running total is a window over the per-day table, one row per day.
+    """
+    from pyspark.sql import Window
+
+    daily = filed_files.groupBy(P.utc_day("modified").alias("day")).agg(
+        F.count("*").alias("files"), F.sum("length").cast("bigint").alias("bytes")
+    )
+    running = Window.partitionBy(F.lit(0)).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("cumulative_files", F.sum("files").over(running).cast("bigint"))

@@ -10,7 +10,7 @@ RELATIONAL = [
     "orientation_summary", "detector_error_summary", "folder_presence", "empty_folders", "skip_processed",
     "pending_backlog", "progress_summary", "progress_by_batch", "reprocessed_documents", "ledger_orphans",
     "customer_last_activity", "ready_files", "admission_latency", "arrivals_from_events", "late_events",
-    "stale_arrivals", "update_ledger",
+    "stale_arrivals", "update_ledger", "filed_tree_growth",
 ]
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 PAIRING = ("CartesianProduct", "BroadcastNestedLoopJoin")
