@@ -6,6 +6,8 @@ operator's result, with long texts as digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from scanfiler.llm.exact_dedup import exact_duplicates
 from scanfiler.llm.line_dedup import dedup_lines
 from scanfiler.llm.mixing import mix_sources
 from scanfiler.llm.sharding import shard_documents
+from scanfiler.llm.token_counts import count_tokens
+from scanfiler.llm.training_order import write_training_order
+from scanfiler.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +49,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts of every document, and which of the group stays."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document; the tokenizer files are in the folder ``TOKENIZER_DIR``."""
+    return count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as shuffled token sequences to a new work folder, and list them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return write_training_order(_table(spark, folder, "documents"), ranks, f"{work_dir(spark, 'training')}/shards")

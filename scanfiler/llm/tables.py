@@ -22,7 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lies under ``spark.checkpoint.dir`` and goes with that folder.
     """
     path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
