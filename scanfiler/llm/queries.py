@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scanfiler.llm.decontamination import find_contamination
 from scanfiler.llm.exact_dedup import exact_duplicates
+from scanfiler.llm.jaccard_join import similar_documents
 from scanfiler.llm.line_dedup import dedup_lines
 from scanfiler.llm.mixing import mix_sources
 from scanfiler.llm.sharding import shard_documents
@@ -60,3 +61,8 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as shuffled token sequences to a new work folder, and list them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return write_training_order(_table(spark, folder, "documents"), ranks, f"{work_dir(spark, 'training')}/shards")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document that shares 85 % of its four-word shingles with others."""
+    return similar_documents(_table(spark, folder, "documents"), width=4, percent=85)

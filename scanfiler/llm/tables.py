@@ -41,18 +41,19 @@ def document_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("key", F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit("|"), "text"))
 
 
-def ranked(facts: DataFrame, group: list[str], order: list[str], name: str = "rank") -> DataFrame:
-    """``facts`` with a gapless rank from 0 within each group, in the given order.
-
-    ``facts`` must be a stored table with a unique ``row`` and a hash ``key`` that
-    orders ties; the group and order columns must not be null. No group is one
-    task: it is cut into about sqrt(n) buckets, which are counted first; a row's
-    rank is the number of rows in earlier buckets plus its place in its own.
+def ranked(facts: DataFrame, group: list[str], order: list[str], name: str = "rank", weight: str | None = None) -> DataFrame:
+    """``facts`` with the number of rows before each one in its group, in the given order.
+
+    With ``weight``, it is the sum of that column over the rows before. ``facts``
+    must be a stored table with a unique ``row`` and a hash ``key`` that orders
+    ties; the group and order columns must not be null. No group is one task: it
+    is cut into about sqrt(n) buckets, which are summed up first; what stands in
+    earlier buckets is then added to a row's place in its own.
     """
     buckets = isqrt(facts.count()) + 1
     keys = [*group, *order, "_bucket"]
-    dealt = facts.withColumn("_bucket", F.pmod("key", F.lit(buckets)))
+    dealt = facts.withColumn("_bucket", F.pmod("key", F.lit(buckets))).withColumn("_weight", F.col(weight) if weight else F.lit(1))
     before = Window.partitionBy(*group).orderBy(*order, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy(*keys).agg(F.count("*").alias("_n")).select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("key", "row"))
-    return dealt.join(starts, keys).withColumn(name, F.col("_start") + place - 1).drop("_bucket", "_start")
+    starts = dealt.groupBy(*keys).agg(F.sum("_weight").alias("_n")).select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.sum("_weight").over(Window.partitionBy(*keys).orderBy("key", "row").rowsBetween(Window.unboundedPreceding, -1))
+    return dealt.join(starts, keys).withColumn(name, F.col("_start") + F.coalesce(place, F.lit(0))).drop("_bucket", "_weight", "_start")
