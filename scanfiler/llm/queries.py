@@ -16,6 +16,7 @@ from scanfiler.llm.exact_dedup import exact_duplicates
 from scanfiler.llm.jaccard_join import similar_documents
 from scanfiler.llm.line_dedup import dedup_lines
 from scanfiler.llm.mixing import mix_sources
+from scanfiler.llm.passage_dedup import dedup_passages
 from scanfiler.llm.sharding import shard_documents
 from scanfiler.llm.token_counts import count_tokens
 from scanfiler.llm.training_order import write_training_order
@@ -66,3 +67,9 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document that shares 85 % of its four-word shingles with others."""
     return similar_documents(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document in 200-byte passages that occur again, and a digest of the others."""
+    passages = dedup_passages(_table(spark, folder, "documents"), width=200)
+    return passages.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
