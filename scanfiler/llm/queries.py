@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scanfiler.llm.decontamination import find_contamination
 from scanfiler.llm.exact_dedup import exact_duplicates
 from scanfiler.llm.jaccard_join import similar_documents
+from scanfiler.llm.language import identify_languages
 from scanfiler.llm.line_dedup import dedup_lines
 from scanfiler.llm.mixing import mix_sources
 from scanfiler.llm.passage_dedup import dedup_passages
@@ -73,3 +74,8 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document in 200-byte passages that occur again, and a digest of the others."""
     passages = dedup_passages(_table(spark, folder, "documents"), width=200)
     return passages.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    return identify_languages(_table(spark, folder, "documents"))
