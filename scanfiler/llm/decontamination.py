@@ -87,5 +87,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, b
     listed = F.coalesce("items", F.array().cast("array<string>"))
     return facts.join(n_hit.join(items, "key"), "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
-        F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"),
+        F.sha2(F.array_join(listed, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"), "key",
     )

@@ -111,11 +111,12 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, block: int = 4_000_000) -> DataFrame:
-    """The group of every document: ``(doc_id, n_shingles, component_id)``.
+    """The group of every document: ``(doc_id, n_shingles, component_id, key, stands)``.
 
     Two documents are linked when their sets of ``width``-word shingles have a
     Jaccard similarity of at least ``percent`` per cent; a group is what links
-    connect, named after its smallest doc_id.
+    connect, named after its smallest doc_id. The document with that doc_id
+    ``stands`` for the group; of several with it, those of one text do.
 
     Equal sets become one node. Nodes that share a tile are neighbours in a
     rough grouping, which keeps all linked sets together. Each rough group is
@@ -169,5 +170,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, block:
     links = texts.dropDuplicates(["key"]).select("node", "text", F.explode("tasks").alias("task")).groupBy("task").applyInPandas(compared, "a long, b long")
 
     grouped = stored(facts.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node")), "groups")
-    names = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(names, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("key").alias("first_key"))).alias("first")
+    names = grouped.where("group IS NOT NULL").groupBy("group").agg(first).select("group", "first.id", "first.first_key")
+    stands = F.coalesce(F.col("key") == F.col("first_key"), F.lit(True)).alias("stands")
+    return grouped.join(names, "group", "left").select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("component_id"), "key", stands)

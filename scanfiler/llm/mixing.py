@@ -70,5 +70,5 @@ def mix_sources(
         ranked(facts, ["source_key"], ["size"])
         .join(targets, "source_key")
         .withColumn("copies", copies)
-        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source")
+        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source", "key")
     )

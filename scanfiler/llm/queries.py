@@ -36,17 +36,17 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, in 16 shards of equal row counts."""
-    return shard_documents(_table(spark, folder, "documents"), shards=16)
+    return shard_documents(_table(spark, folder, "documents"), shards=16).drop("key")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in ten-word passages of the benchmark."""
-    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("key")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a 5:2:1 mix of 150 % of the corpus takes from every document."""
-    return mix_sources(_table(spark, folder, "documents"))
+    return mix_sources(_table(spark, folder, "documents")).drop("key")
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document that shares 85 % of its four-word shingles with others."""
-    return similar_documents(_table(spark, folder, "documents"), width=4, percent=85)
+    return similar_documents(_table(spark, folder, "documents"), width=4, percent=85).drop("key", "stands")
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,6 @@ def shard_documents(docs: DataFrame, shards: int = 16, virtual_nodes: int = 64)
         .where(inside)
         .select(
             "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-            (F.col("start") + F.col("rank") - F.col("first")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+            (F.col("start") + F.col("rank") - F.col("first")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "key",
         )
     )
