@@ -18,7 +18,6 @@ from scanfiler.llm.tables import document_key, ranked, stored
 from scanfiler.session import ship_package
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-SLACK = 2
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -51,19 +50,25 @@ class Bands:
     """Size bands, and the tiles in which similar sets must meet.
 
     A set that is similar to a larger one lies in the same band or the one
-    below. In each band the hashes are dealt into parts, more than two similar
-    sets can differ in: at least ``SLACK + 1`` parts are then equal, and equal
-    parts are tiles. Empty parts count only for a set with more than ``SLACK``.
+    below. In each band the hashes are dealt into more parts than two similar
+    sets can differ in: ``spare + 1`` parts at least are then equal, and equal
+    parts are tiles. That lets each set leave out its lightest parts, whole
+    levels of equal weight up to ``spare`` parts: the heaviest equal part is never
+    among them. Light parts are the ones that unlike documents share, for the
+    sake of one common passage.
     """
 
     def __init__(self, percent: int):
         self.percent, self.edges = percent, [1]
 
-    def parts(self, band: int) -> int:
+    def parts(self, band: int) -> tuple[int, int]:
+        """How many parts a band has, and how many of them are spare."""
         while len(self.edges) < band + 2:
             self.edges.append(self.edges[-1] * 100 // self.percent + 1)
         largest = self.edges[band + 1] - 1
-        return (100 - self.percent) * 2 * largest // (100 + self.percent) + 1 + SLACK
+        needed = (100 - self.percent) * 2 * largest // (100 + self.percent) + 1
+        spare = needed // 6 + 2
+        return needed + spare, spare
 
     def tiles(self, hashes: np.ndarray) -> np.ndarray:
         """The tiles of a set, in its own band and as the smaller one in the next."""
@@ -72,13 +77,15 @@ class Bands:
         own = bisect_right(self.edges, len(hashes)) - 1
         found = []
         for band in (own, own + 1):
-            parts = self.parts(band)
+            parts, spare = self.parts(band)
             part = (hashes % np.uint64(parts)).astype(np.int64)
             sums = np.zeros(parts, np.uint64)
             np.add.at(sums, part, mixed(hashes))
-            filled = np.bincount(part, minlength=parts) > 0
+            weights = np.bincount(part, minlength=parts)
+            levels = np.bincount(weights)
+            least = np.flatnonzero(np.cumsum(levels) - levels <= spare)[-1]
             keys = mixed(mixed(sums + np.uint64(band)) * ODD + np.arange(parts, dtype=np.uint64))
-            found.append(keys if parts - filled.sum() > SLACK else keys[filled])
+            found.append(keys[weights >= least])
         return np.concatenate(found).view(np.int64)
 
 

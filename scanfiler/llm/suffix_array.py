@@ -27,7 +27,7 @@ def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray, size: in
         before = before[(before >= 0) & wanted[before]]
         at, step = at + stop, max(1024, 2 * stop)
         if len(before):
-            bucket = symbols[before]
+            bucket = symbols[before]  # 16-bit symbols are sorted by radix
             sort = np.argsort(bucket, kind="stable")
             bucket = bucket[sort]
             starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
@@ -44,7 +44,7 @@ def _induce_both(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, si
     rest = smaller.copy()
     rest[-1] = False
     down = np.r_[order[larger[order]][::-1], len(symbols) - 1]
-    return _induce(size - 1 - symbols, rest, down, size)[::-1]
+    return _induce((size - 1 - symbols).astype(symbols.dtype), rest, down, size)[::-1]
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -53,7 +53,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     if np.bincount(symbols).max() == 1:
         return np.argsort(symbols)
     # A suffix is smaller if it is less than the next one; equal symbols go by what follows them.
-    step = np.sign(np.diff(symbols))
+    symbols = symbols.astype(np.uint16 if size <= 1 << 16 else np.int64)
+    step = (symbols[1:] > symbols[:-1]).astype(np.int8) - (symbols[1:] < symbols[:-1])
     decided = np.where(step != 0, np.arange(n - 1), n - 1)
     decided = np.minimum.accumulate(decided[::-1])[::-1]
     smaller = np.r_[np.r_[step, 1][decided] > 0, True]
