@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,9 +20,15 @@ FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 
 
+@lru_cache(maxsize=32)
+def powers(factor: int, bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of a factor, modulo 2**64."""
+    return np.cumprod(np.r_[np.uint64(1), np.full((1 << bits) - 1, factor, np.uint64)])
+
+
 def gram_hashes(text: np.ndarray, gram: int) -> np.ndarray:
     """A hash of the ``gram`` bytes at each start, from running sums."""
-    rising, falling = (np.cumprod(np.r_[np.uint64(1), np.full(len(text) - 1, f, np.uint64)]) for f in (FACTOR, INVERSE))
+    rising, falling = (powers(f, len(text).bit_length())[: len(text)] for f in (FACTOR, INVERSE))
     sums = np.r_[np.uint64(0), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * rising)]
     x = (sums[gram:] - sums[:-gram]) * falling[: len(text) - gram + 1]
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -84,8 +91,8 @@ def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28,
 
     Windows are sent where their anchor belongs, so equal ones meet. A Bloom
     filter of anchors seen twice holds back all others. Equal segments are
-    counted, not compared; of the different ones around an anchor, each goes
-    once to one of many suffix arrays. An anchor with more text around it than
+    counted, not compared; where one around an anchor occurs only once, each
+    different one there goes to one of many suffix arrays. An anchor with more text around it than
     half a suffix array is cut again by longer grams, and at last by whole
     windows, which no longer differ: so every task is bounded.
     """
@@ -113,7 +120,8 @@ def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28,
     for longer in (width * 3 // 4, width, None):
         segments = stored(segments.withColumn("name", F.xxhash64("text")), "segments")
         variants = stored(segments.groupBy("anchor", "name").agg(F.count("*").alias("n"), F.first("text").alias("text")), "variants")
-        around = variants.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum(F.octet_length("text")).alias("bytes")).where("variants > 1")
+        summed = F.count("*").alias("variants"), F.min("n").alias("rarest"), F.sum(F.octet_length("text")).alias("bytes")
+        around = variants.groupBy("anchor").agg(*summed).where("variants > 1 AND rarest = 1")
         around = stored(around, "anchors")
         small = around.where(F.col("bytes") <= shard_bytes // 2) if longer else around
         shards = (small.agg(F.sum("bytes")).first()[0] or 0) // (shard_bytes // 2) + 1
