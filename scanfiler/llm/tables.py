@@ -13,16 +13,17 @@ WHITE = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, level: int = 3) -> DataFrame:
     """``df`` written once as Parquet to the session's shared work folder and read from there.
 
     It cuts the lineage: a lost executor costs a read of this table, and values
     such as row numbers stay the same in every branch that uses them. The
     returned frame reads the table lazily, so the table outlives the call; it
-    lies under ``spark.checkpoint.dir`` and goes with that folder.
+    lies under ``spark.checkpoint.dir`` and goes with that folder. ``level`` is
+    how hard its pages are compressed.
     """
     path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", level).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import base64
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,37 +93,41 @@ def write_training_order(docs: DataFrame, rank_file: str, folder: str, length: i
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sequences = stored(token_sequences(docs, rank_file, length), "sequences")
+    sequences = stored(token_sequences(docs, rank_file, length), "sequences", level=9)
     parts = sequences.groupBy("part").agg(F.count("*").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(parts.select("part", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")), "parts")
     total = starts.agg(F.sum("n")).first()[0] or 0
     shards = max(1, -(-total // per_shard))
 
-    @F.pandas_udf("long")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(permute(index.to_numpy(), total, key))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            slots = permute(batch["index"].to_numpy(), total, key)
+            packed = pa.array([pack(record.as_buffer()) for record in batch["tokens"]], pa.binary())
+            yield pa.record_batch([pa.array(slots), batch["part"], batch["place"], packed], ["slot", "part", "place", "packed"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _filesystem(folder)
         out = name = temp = None
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             if out is None and batch.num_rows:
                 filesystem.create_dir(base, recursive=True)
                 name = f"{base}/shard-{batch['shard'][0].as_py():06d}.bin"
                 temp = f"{base}/.writing-{uuid.uuid4().hex}"
                 out = filesystem.open_output_stream(temp)
-            for record in batch["tokens"]:
-                out.write(record.as_buffer())
-            yield batch.drop_columns(["tokens"])
+            records = [unpack(record.as_buffer()) for record in batch["packed"]]
+            for record in records:
+                out.write(record)
+            yield batch.drop_columns(["packed"]).append_column("crc32", pa.array([zlib.crc32(r) for r in records], pa.int64()))
         if out is not None:
             out.close()
             filesystem.move(temp, name)
 
-    placed = sequences.join(F.broadcast(starts), "part").withColumn("slot", slot(F.col("first") + F.col("place")))
-    located = placed.select(
-        "slot", F.floor(F.col("slot") / per_shard).cast("int").alias("shard"), ((F.col("slot") % per_shard) * 2 * length).alias("offset"),
-        "part", "place", F.crc32("tokens").alias("crc32"), "tokens",
+    numbered = sequences.join(F.broadcast(starts), "part").select((F.col("first") + F.col("place")).alias("index"), "part", "place", "tokens")
+    located = numbered.mapInArrow(place, "slot long, part int, place long, packed binary").select(
+        "slot", F.floor(F.col("slot") / per_shard).cast("int").alias("shard"), ((F.col("slot") % per_shard) * 2 * length).alias("offset"), "part", "place", "packed"
     )
     ordered = located.repartitionById(shards, "shard").sortWithinPartitions("slot")
     return stored(ordered.mapInArrow(write, "slot long, shard int, offset long, part int, place long, crc32 long"), "manifest")
