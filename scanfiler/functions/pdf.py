@@ -273,6 +273,8 @@ class Document:
         count = self.get(self.page_tree_root().get("Count"))
         if not isinstance(count, int):
             raise PdfError("page tree has no /Count")
+        if not 0 <= count < 1 << 31:
+            raise PdfError("/Count is out of range")
         return count
 
     def pages(self) -> list["Page"]:
@@ -313,7 +315,10 @@ class Page:
 
     @property
     def rotation(self) -> int:
-        value = self.attribute("Rotate")
+        try:
+            value = self.attribute("Rotate")
+        except PdfError:  # a broken reference counts as no rotation
+            return 0
         return int(value) % 360 if isinstance(value, (int, float)) else 0
 
 
@@ -412,7 +417,8 @@ def _serialize(value, renumber) -> bytes:
 class _Writer:
     """Copies pages, with everything they reference, into a new document."""
 
-    def __init__(self):
+    def __init__(self, salvage: bool = False):
+        self.salvage = salvage
         self.objects: list[bytes | None] = [None, None]  # 1: catalog, 2: page tree root
         self.kids: list[int] = []
 
@@ -428,7 +434,13 @@ class _Writer:
         def renumber(ref: Ref) -> int:
             if ref.num not in mapping:
                 mapping[ref.num] = self._reserve()
-                pending.append((mapping[ref.num], doc.get(ref)))
+                try:
+                    value = doc.get(ref)
+                except PdfError:
+                    if not self.salvage:
+                        raise
+                    value = None
+                pending.append((mapping[ref.num], value))
             return mapping[ref.num]
 
         info = {k: v for k, v in page.info.items() if k not in ("Parent", "Rotate")}
@@ -470,9 +482,12 @@ class _Writer:
         return bytes(out)
 
 
-def write_pages(pages: list[tuple[Page, int | None]]) -> bytes:
-    """A new PDF made of the given pages in order, each with an optional new ``/Rotate``."""
-    writer = _Writer()
+def write_pages(pages: list[tuple[Page, int | None]], salvage: bool = False) -> bytes:
+    """A new PDF made of the given pages in order, each with an optional new ``/Rotate``.
+
+    With ``salvage``, objects that cannot be read become null instead of an error.
+    """
+    writer = _Writer(salvage)
     for page, rotation in pages:
         writer.add_page(page, rotation)
     return writer.tobytes()

@@ -126,8 +126,16 @@ def page_rows(facts: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- page bytes
 
 
+def _salvaged(page: pdf.Page) -> bytes | None:
+    """What can be read of a damaged page, or None."""
+    try:
+        return pdf.write_pages([(page, None)], salvage=True)
+    except (pdf.PdfError, ValueError, RecursionError):
+        return None
+
+
 def _split_batches(
-    batches: Iterator[pa.RecordBatch], keep_content: bool = True, report_unopened: bool = False
+    batches: Iterator[pa.RecordBatch], keep_content: bool = True, report_unopened: bool = False, salvage: bool = False
 ) -> Iterator[pa.RecordBatch]:
     out = {name: [] for name in PAGES.fieldNames()}
     size = 0
@@ -174,7 +182,7 @@ def _split_batches(
                 try:
                     body, error = pdf.write_pages([(page, None)]), None
                 except Exception as exc:  # a page that cannot be copied becomes a row with an error
-                    body, error = None, f"{type(exc).__name__}: {exc}"
+                    body, error = _salvaged(page) if salvage else None, f"{type(exc).__name__}: {exc}"
                 out["path"].append(path)
                 out["page_no"].append(i)
                 out["page_count"].append(len(pages))
@@ -188,15 +196,16 @@ def _split_batches(
         yield flush()
 
 
-def split_pages(files: DataFrame) -> DataFrame:
+def split_pages(files: DataFrame, salvage: bool = False) -> DataFrame:
     """One row per page object of each file that opens, each page a one-page PDF.
 
     ``page_no`` counts from 1 in page-tree order; ``page_count`` is the number of
     page objects, which can differ from the declared ``/Count``; ``rotation`` is
     the page's ``/Rotate`` (0 if absent). A page that cannot be copied has null
-    ``content`` and an ``error``. Files that do not open give no rows.
+    ``content`` and an ``error``; with ``salvage``, its content is what could be
+    read of it. Files that do not open give no rows.
     """
-    return files.select("path", "content").mapInArrow(_split_batches, PAGES)
+    return files.select("path", "content").mapInArrow(lambda it: _split_batches(it, salvage=salvage), PAGES)
 
 
 def check_pages(files: DataFrame, report_unopened: bool = False) -> DataFrame:
@@ -212,11 +221,15 @@ def check_pages(files: DataFrame, report_unopened: bool = False) -> DataFrame:
 
 
 def _turn_page(content: pd.Series, rotation: pd.Series) -> pd.Series:
-    """The one-page PDF with its page's ``/Rotate`` set to ``rotation``."""
-    return pd.Series(
-        [None if b is None or pd.isna(r) else pdf.set_rotation(b, int(r)) for b, r in zip(content, rotation)],
-        dtype=object,
-    )
+    """The one-page PDF with its page's ``/Rotate`` set to ``rotation``; null if that fails."""
+
+    def turned(body, angle):
+        try:
+            return None if body is None or pd.isna(angle) else pdf.set_rotation(body, int(angle))
+        except (pdf.PdfError, ValueError, RecursionError):
+            return None
+
+    return pd.Series([turned(b, r) for b, r in zip(content, rotation)], dtype=object)
 
 
 def merge_pages(pages: DataFrame, group: str = "path", order: str = "page_no") -> DataFrame:

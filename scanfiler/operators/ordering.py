@@ -7,9 +7,10 @@ order)`` into a fixed number of slices first: a hot group is spread over many
 slices, each slice computes local positions, and a small table of per-slice
 totals (at most one row per group and slice) supplies the offsets.
 
-The slice count is fixed (``repartitionByRange(n, ...)``), so adaptive execution
-does not coalesce these partitions and a slice id means the same thing
-wherever it is read. The ordering must be total within a group.
+Range bounds come from a sample, so a second evaluation could cut the slices
+elsewhere. The rows are therefore stored once with their slice id, and both the
+local positions and the totals are computed from that. The ordering must be
+total within a group.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanfiler.session import materialize
+
 _SLICE = "_slice"
 
 
@@ -29,7 +32,7 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
 
 def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slices: int | None) -> DataFrame:
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn(_SLICE, F.spark_partition_id())
+    return materialize(df.repartitionByRange(n, *_cols(keys), *_cols(order)).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

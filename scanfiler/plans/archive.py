@@ -22,6 +22,7 @@ from scanfiler.operators.naming import filed_names, output_dir, page_name, page_
 from scanfiler.operators.orientation import resolve_orientation
 from scanfiler.session import materialize
 from scanfiler.sources import errors as error_log
+from scanfiler.sources.folders import complete_batches, exists, is_complete
 from scanfiler.sources.ledger import Ledger
 from scanfiler.sources.pagefiles import write_files
 
@@ -131,7 +132,10 @@ def run_under(base: str) -> ArchiveRun:
     )
 
 
-PAGE_TABLE = "out_name string, path string, page_no int, rotation int, outcome string, content binary, out_dir string"
+PAGE_TABLE = "out_name string, path string, page_no int, rotation int, outcome string, error string, content binary, out_dir string"
+
+# The longest file or folder name that common file systems take, in bytes.
+MAX_NAME = 255
 
 
 def read_page_table(spark: SparkSession, table: str) -> DataFrame:
@@ -143,10 +147,9 @@ def read_page_table(spark: SparkSession, table: str) -> DataFrame:
 def _earlier_names(spark: SparkSession, run: ArchiveRun, batch_id: int) -> DataFrame:
     """``out_dir, name`` of the pages this run filed in batches other than ``batch_id``."""
     schema = "out_dir string, out_name string, outcome string, batch_id long"
-    try:
-        plans = spark.read.schema(schema).parquet(run.plans_root)
-    except Exception:  # no batch stored yet
+    if not exists(spark, run.plans_root):
         return spark.createDataFrame([], "out_dir string, name string")
+    plans = spark.read.schema(schema).parquet(run.plans_root)
     return plans.filter((F.col("batch_id") != batch_id) & (F.col("outcome") == FILED)).select(
         "out_dir", F.col("out_name").alias("name")
     )
@@ -154,10 +157,19 @@ def _earlier_names(spark: SparkSession, run: ArchiveRun, batch_id: int) -> DataF
 
 def _stored_plan(spark: SparkSession, run: ArchiveRun, batch_id: int) -> DataFrame | None:
     path = f"{run.plans_root.rstrip('/')}/batch_id={batch_id}"
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no plan stored for this batch yet
-        return None
+    return spark.read.parquet(path) if is_complete(spark, path) else None
+
+
+def _next_batch(spark: SparkSession, run: ArchiveRun, ledger: Ledger, base_ledger: DataFrame | None) -> int:
+    """The batch to work on: the last planned one if it was never recorded, else a new one.
+
+    A run without new documents plans and records an empty batch, so its number
+    is not given out again.
+    """
+    planned = complete_batches(spark, run.plans_root)
+    if planned and not is_complete(spark, f"{run.ledger_root}/batch_id={planned[-1]}"):
+        return planned[-1]
+    return max([ledger.next_batch_id(base_ledger), *(n + 1 for n in planned[-1:])])
 
 
 def file_archive(
@@ -190,7 +202,7 @@ def file_archive(
     recorded = ledger.read()
     known = recorded if base_ledger is None else recorded.unionByName(base_ledger)
     if batch_id is None:
-        batch_id = ledger.next_batch_id(base_ledger)
+        batch_id = _next_batch(spark, run, ledger, base_ledger)
     else:
         known = known.filter(F.col("batch_id") != batch_id)
     todo = candidates(inbox_files, None if reset else known).select("path", "content")
@@ -204,36 +216,52 @@ def file_archive(
         plan = plan_pages(checked.filter(F.col("page_no").isNotNull()), trials, occupied)
         plan.write.mode("overwrite").parquet(f"{run.plans_root.rstrip('/')}/batch_id={batch_id}")
         plan = _stored_plan(spark, run, batch_id)
+        if plan.count() != checked.filter(F.col("page_no").isNotNull()).count():
+            raise RuntimeError(f"the plan of batch {batch_id} does not have every page; nothing was filed")
         unopened = checked.filter(F.col("page_no").isNull()).select("path", F.col("error").alias("status"))
 
     docs = pdf_files(inbox_files).join(plan.select("path").distinct(), "path", "left_semi").select("path", "content")
-    pages = split_pages(docs).select("path", "page_no", "content").join(plan, ["path", "page_no"])
-    turned = F.when((F.col("outcome") == FILED) & (F.col("angle") != 0), turn_page("content", F.col("rotation")))
+    pages = split_pages(docs, salvage=True).select("path", "page_no", "content", "error").join(plan, ["path", "page_no"])
+    turns = (F.col("outcome") == FILED) & (F.col("angle") != 0)
+    pages = pages.withColumn("turned", F.when(turns, turn_page("content", F.col("rotation"))))
+    too_long = (F.octet_length("out_name") > MAX_NAME) | (F.octet_length("out_dir") > MAX_NAME)
+    problem = F.coalesce(
+        "error",
+        F.when(turns & F.col("turned").isNull(), F.lit("the page could not be turned")),
+        F.when(too_long, F.lit(f"the file name is longer than {MAX_NAME} bytes")),
+        F.when(F.col("outcome") == FAILED, F.lit("the page could not be copied when it was planned")),
+    )
     # Every page is split (and turned) once, into a table partitioned by folder;
     # the filed pages and the quarantined ones are then written from that table.
     table = f"{run.pages_root.rstrip('/')}/batch_id={batch_id}"
+    # A page with a problem stays there as it was, even if its name is no file name.
     pages.select(
-        "out_name", "path", "page_no", "rotation", "outcome", F.coalesce(turned, F.col("content")).alias("content"), "out_dir"
+        "out_name", "path", "page_no", "rotation", F.when(problem.isNull(), FILED).otherwise(FAILED).alias("outcome"),
+        problem.alias("error"), F.coalesce("turned", "content").alias("content"), "out_dir",
     ).write.mode("overwrite").partitionBy("out_dir").parquet(table)
-    stored = read_page_table(spark, table).filter(F.col("content").isNotNull())
-    write_files(stored.filter(F.col("outcome") == FILED), run.filed_root)
-    write_files(stored.filter(F.col("outcome") == FAILED), run.quarantine_root)
+    stored = read_page_table(spark, table)
+    writable = stored.filter(F.col("content").isNotNull() & ~too_long)
+    write_files(writable.filter(F.col("outcome") == FILED), run.filed_root)
+    write_files(writable.filter(F.col("outcome") == FAILED), run.quarantine_root)
+    happened = stored.select("path", "page_no", F.col("outcome").alias("happened"), "error")
+    plan = plan.join(happened, ["path", "page_no"], "left").withColumn("outcome", F.coalesce("happened", F.lit(FAILED)))
 
     outcomes = document_outcomes(inbox_files, None if reset else known, plan)
     finished = outcomes.filter(F.col("status") != "failed").select(
         "path", F.when(F.col("status") == "done", "ok").otherwise("partial").alias("status")
     )
-    ledger.append(finished, batch_id)
+    if not is_complete(spark, f"{run.ledger_root}/batch_id={batch_id}"):
+        ledger.append(finished, batch_id)
     page_problems = plan.filter(F.col("outcome") == FAILED).select(
         "path",
         "page_no",
         F.lit(None).cast("int").alias("trial"),
         F.lit("file").alias("stage"),
         F.lit("error").alias("level"),
-        F.lit("page could not be extracted, turned or saved").alias("message"),
+        F.coalesce("error", F.lit("the page is missing from its document")).alias("message"),
     )
     if unopened is None:  # a replayed batch, whose plan was stored by an earlier attempt
         unopened = with_facts(todo, pages=False).filter(~F.col("opens")).select("path", "status")
     opening = error_log.open_errors(unopened.withColumn("opens", F.lit(False)))
     error_log.append_errors(opening.unionByName(page_problems), run.errors_root)
-    return batch_id, plan
+    return batch_id, plan.select(*PLAN_COLUMNS)

@@ -54,7 +54,3 @@ class Ledger:
         )
         # Replaces only this batch's own folder, left by an earlier attempt of the same batch.
         rows.drop("batch_id").write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
-
-    def reset(self, new_root: str) -> "Ledger":
-        """A new, empty ledger at ``new_root``; this one stays as it is."""
-        return Ledger(self.spark, new_root)

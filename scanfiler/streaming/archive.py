@@ -16,6 +16,7 @@ from scanfiler.plans import archive as filing
 from scanfiler.sources.ledger import Ledger
 from scanfiler.sources.pagefiles import register
 from scanfiler.streaming.sources import run_to_end
+from scanfiler.sources.folders import complete_batches, is_complete
 
 
 def run_stream_archive(
@@ -48,16 +49,14 @@ def run_stream_archive(
 def _fixed_first_batch(spark: SparkSession, checkpoint: str, proposed: int) -> int:
     """The batch id of epoch 0, stored next to the checkpoint on first start."""
     marker = f"{checkpoint.rstrip('/')}-first-batch"
-    try:
+    if is_complete(spark, marker):
         return int(spark.read.parquet(marker).first()[0])
-    except Exception:  # first start: nothing stored yet
-        spark.createDataFrame([(proposed,)], "first_batch long").write.mode("overwrite").parquet(marker)
-        return proposed
+    spark.createDataFrame([(proposed,)], "first_batch long").write.mode("overwrite").parquet(marker)
+    return proposed
 
 
 def stored_plans(spark: SparkSession, run: filing.ArchiveRun) -> DataFrame:
-    try:
-        plans = spark.read.parquet(run.plans_root)
-    except Exception:  # no batch stored yet
+    if not complete_batches(spark, run.plans_root):
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in filing.PLAN_COLUMNS))
+    plans = spark.read.parquet(run.plans_root)
     return plans.select(*filing.PLAN_COLUMNS).withColumn("page_no", F.col("page_no").cast("int"))

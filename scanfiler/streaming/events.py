@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from scanfiler.functions import paths as P
 from scanfiler.operators import events as E
 from scanfiler.streaming.sources import run_to_end
+from scanfiler.sources.folders import exists
 
 
 def keyed_events(events: DataFrame) -> DataFrame:
@@ -114,20 +115,17 @@ def run_hourly_arrivals_stream(
 
 def _carried_high(spark: SparkSession, root: str, epoch: int):
     """The latest event time of all epochs before ``epoch`` (None before the first)."""
-    try:
-        highs = spark.read.parquet(f"{root}/high")
-    except Exception:  # no epoch has finished yet
+    if not exists(spark, f"{root}/high"):
         return None
+    highs = spark.read.parquet(f"{root}/high")
     return highs.filter(F.col("epoch") < epoch).agg(F.max("high")).first()[0]
 
 
 def hourly_state(spark: SparkSession, state_root: str) -> DataFrame:
     """``hour, arrivals, distinct_paths, late`` from the per-epoch state of the hourly stream."""
     schema = "hour timestamp, arrived string, arrivals bigint, late bigint, epoch int"
-    try:
-        pairs = spark.read.schema(schema).parquet(f"{state_root.rstrip('/')}/hours")
-    except Exception:  # nothing has streamed in yet
-        pairs = spark.createDataFrame([], schema)
+    hours = f"{state_root.rstrip('/')}/hours"
+    pairs = spark.read.schema(schema).parquet(hours) if exists(spark, hours) else spark.createDataFrame([], schema)
     return pairs.groupBy("hour").agg(
         F.sum("arrivals").cast("bigint").alias("arrivals"),
         F.count_distinct("arrived").alias("distinct_paths"),

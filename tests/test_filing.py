@@ -75,3 +75,58 @@ def test_error_log_names_each_candidate_that_does_not_open(spark, medium):
     bad = {p for p, f in brute.facts(medium).items() if p not in done and f["status"] not in pdf.OPENS}
     logged = error_log.read_errors(spark, run.errors_root).filter(F.col("stage") == "open").collect()
     assert {r.path for r in logged} == bad and bad
+
+
+def _pdf(*pages):
+    """A small PDF made for the test, with one content stream for each page; None makes a reference to nothing."""
+    objects = [b"<</Type/Catalog/Pages 2 0 R>>", b"<</Type/Pages/Kids[%s]/Count %d>>" % (b" ".join(b"%d 0 R" % (3 + 2 * i) for i in range(len(pages))), len(pages))]
+    for i, text in enumerate(pages):
+        objects.append(b"<</Type/Page/Parent 2 0 R/MediaBox[0 0 9 9]/Contents %d 0 R>>" % (4 + 2 * i))
+        objects.append(b"<</Length %d>>\nstream\n%s\nendstream" % (len(text or b""), text or b""))
+    out, offsets = b"%PDF-1.4\n", []
+    for number, body in enumerate(objects, 1):
+        offsets.append(len(out) + (3 if number > 3 and number % 2 == 0 and pages[(number - 4) // 2] is None else 0))
+        out += b"%d 0 obj\n%s\nendobj\n" % (number, body)
+    table = b"".join(b"%010d 00000 n \n" % at for at in offsets)
+    return out + b"xref\n0 %d\n0000000000 65535 f \n%strailer\n<</Size %d/Root 1 0 R>>\nstartxref\n%d\n%%%%EOF\n" % (len(objects) + 1, table, len(objects) + 1, len(out))
+
+
+def _file(spark, run, documents, trials=()):
+    from scanfiler.sources.tables import SCHEMAS
+
+    rows = [(path, None, len(body), body) for path, body in documents.items()]
+    inbox = spark.createDataFrame(rows, SCHEMAS["inbox_files"])
+    empty = spark.createDataFrame([], SCHEMAS["filed_files"])
+    return filing.file_archive(spark, inbox, spark.createDataFrame(list(trials), SCHEMAS["osd_trials"]), empty, run)
+
+
+def test_each_page_is_filed_once_over_idle_runs_and_new_arrivals(spark):
+    run = _run(tempfile.mkdtemp(prefix="filing-"))
+    documents = {"anna/a.pdf": _pdf(b"1", b"2")}
+    batches = [_file(spark, run, documents), _file(spark, run, documents)]
+    documents["anna/b.pdf"] = _pdf(b"3")
+    batches += [_file(spark, run, documents), _file(spark, run, documents)]
+    assert [batch for batch, _ in batches] == [0, 1, 2, 3]
+    assert [plan.count() for _, plan in batches] == [2, 0, 1, 0]
+    assert read_files(spark, run.filed_root).count() == 3
+    assert sorted(r.path for r in Ledger(spark, run.ledger_root).read().collect()) == ["anna/a.pdf", "anna/b.pdf"]
+
+
+def test_a_damaged_page_and_a_long_name_are_set_aside(spark):
+    from scanfiler.sources import errors as error_log
+
+    run = _run(tempfile.mkdtemp(prefix="filing-"))
+    batch, plan = _file(spark, run, {"anna/a.pdf": _pdf(b"1", None), f"anna/{'n' * 250}.pdf": _pdf(b"3")})
+    assert sorted((len(r.path), r.page_no, r.outcome) for r in plan.collect()) == [(10, 1, "filed"), (10, 2, "failed"), (259, 1, "failed")]
+    assert read_files(spark, run.filed_root).count() == 1
+    assert read_files(spark, run.quarantine_root).count() == 1
+    assert {r.status for r in Ledger(spark, run.ledger_root).read().collect()} == {"partial"}
+    table = filing.read_page_table(spark, f"{run.pages_root}/batch_id={batch}")
+    assert table.filter("content IS NULL").count() == 0
+    messages = [r.message for r in error_log.read_errors(spark, run.errors_root).collect()]
+    assert len(messages) == 2 and any("not at its offset" in m for m in messages) and any("longer than 255" in m for m in messages)
+
+
+def test_one_malformed_document_does_not_stop_a_job():
+    huge = _pdf(b"1").replace(b"/Count 1>>", b"/Count 3000000000>>")
+    assert pdf.describe(huge)["status"] == pdf.UNREADABLE

@@ -37,3 +37,12 @@ def test_max_before(spark):
     for i, v in enumerate(values):
         assert got[i] == best
         best = v if best is None else max(best, v)
+
+
+def test_no_row_is_lost_over_many_partitions_with_more_columns(spark):
+    n = 400_000
+    rows = spark.range(0, n, 1, 8).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"), F.col("id").alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    ranks = rank_within(rows, ["g"], ["o"], out="r").groupBy("g").agg(F.count("*").alias("n"), F.count_distinct("r").alias("d"), F.min("r").alias("low"), F.max("r").alias("high")).collect()
+    assert sum(r.n for r in ranks) == n
+    assert all((r.d, r.low, r.high) == (r.n, 1, r.n) for r in ranks)
+    assert max_before(rows, [], ["v"], "v", "m").filter("v > 0 AND m = v - 1").count() == n - 1
