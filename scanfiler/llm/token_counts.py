@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from unicodedata import category
@@ -19,6 +20,9 @@ from scanfiler.session import ship_package
 # How byte-level BPE vocabularies cut a text into the pieces that are encoded one by one.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The same for texts in ASCII, where it takes half the time.
+ASCII_PIECE = PIECE.replace(r"^\s\p{L}\p{N}", r"^\sA-Za-z0-9").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]")
+
 
 class PieceCounter:
     """Counts the pieces of texts, and the tokens of pieces, as a byte-level BPE tokenizer file defines them."""
@@ -28,21 +32,20 @@ class PieceCounter:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.pieces = regex.compile(PIECE).findall
-        added = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = regex.compile("|".join(sorted(added, key=len, reverse=True)) or r"(?!)")
-
-    def count(self, text: str) -> tuple[int, Counter]:
-        """How many added tokens stand in the text, and how often each piece between them."""
-        between = self.added.split(text)
-        found: Counter = Counter()
-        for part in between:
-            found.update(self._cut(part))
-        return len(between) - 1, found
+        self.pieces, self.ascii_pieces = regex.compile(PIECE).findall, re.compile(ASCII_PIECE, re.ASCII).findall
+        self.added_tokens = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = regex.compile("|".join(map(regex.escape, self.added_tokens)) or r"(?!)")
+
+    def cut(self, text: str) -> tuple[int, list[str]]:
+        """How many added tokens stand in the text, and the pieces between them."""
+        between = self.added.split(text) if any(token in text for token in self.added_tokens) else [text]
+        return len(between) - 1, [piece for part in between for piece in self._cut(part)] if len(between) > 1 else self._cut(text)
 
     def _cut(self, part: str) -> list[str]:
+        if part.isascii():
+            return self.ascii_pieces(part)
         # Unicode versions differ in the class of characters assigned lately; the tokenizer's own view decides there.
-        if not part.isascii() and any(c > "\x7f" and category(c) == "Cn" for c in set(part)):
+        if any(c > "\x7f" and category(c) == "Cn" for c in set(part)):
             return [part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
         return self.pieces(part)
 
@@ -70,7 +73,7 @@ def vocabulary(docs: DataFrame, definition: str, flush: int = 500_000) -> DataFr
         counter, seen = PieceCounter(shared.value), Counter()
         for batch in batches:
             for text in batch["text"].to_pylist():
-                seen.update(counter.count(text or "")[1])
+                seen.update(counter.cut(text or "")[1])
                 if len(seen) >= flush:
                     yield pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
                     seen = Counter()
@@ -112,9 +115,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, common
         for batch in batches:
             totals, rests = [], []
             for text in batch["text"].to_pylist():
-                total, found = counter.count(text or "")
+                total, found = counter.cut(text or "")
                 rest = []
-                for piece, n in found.items():
+                for piece, n in Counter(found).items():
                     if piece in tokens:
                         total += n * tokens[piece]
                     else:
