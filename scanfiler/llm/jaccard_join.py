@@ -70,8 +70,9 @@ class Bands:
         spare = needed // 6 + 2
         return needed + spare, spare
 
-    def tiles(self, hashes: np.ndarray) -> np.ndarray:
-        """The tiles of a set, in its own band and as the smaller one in the next."""
+    def tiles(self, hashes: np.ndarray, deal: int = 0) -> np.ndarray:
+        """The tiles of a set, in its own band and as the smaller one in the next; each ``deal`` makes other parts."""
+        hashes = mixed(hashes + np.uint64(deal))
         while self.edges[-1] <= len(hashes):
             self.parts(len(self.edges) - 1)
         own = bisect_right(self.edges, len(hashes)) - 1
@@ -126,7 +127,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, block:
     ``stands`` for the group; of several with it, those of one text do.
 
     Equal sets become one node. Nodes that share a tile are neighbours in a
-    rough grouping, which keeps all linked sets together. Each rough group is
+    rough grouping, which keeps all linked sets together. The sets of a rough
+    group are dealt into tiles a second time, in another way, which parts most
+    of those that met by chance. Each rough group is
     sorted by size and cut into blocks of about ``block`` shingles, and each pair
     of blocks close enough in size is compared in one task, which returns no
     more links than it has sets. So no task holds more than two blocks, and
@@ -150,21 +153,27 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, block:
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in batches:
-            sets = {set_name(s): s for text in batch["text"].to_pylist() if len(s := shingles(text, width))}
-            keys = [bands.tiles(s) for s in sets.values()]
-            names = np.repeat(np.array(list(sets), np.int64), [len(k) for k in keys])
-            yield pa.record_batch([pa.array(np.concatenate([np.empty(0, np.int64), *keys])), pa.array(names)], ["tile", "node"])
+            sets = {}
+            for text, rough in zip(batch["text"].to_pylist(), batch["rough"].to_pylist(), strict=True):
+                if len(hashes := shingles(text, width)):
+                    sets[set_name(hashes)] = bands.tiles(hashes, rough % 2**64)
+            names = np.repeat(np.array(list(sets), np.int64), [len(keys) for keys in sets.values()])
+            yield pa.record_batch([pa.array(np.concatenate([np.empty(0, np.int64), *sets.values()])), pa.array(names)], ["tile", "node"])
+
+    def rough_groups(texts: DataFrame) -> DataFrame:
+        neighbour = F.lag("node").over(Window.partitionBy("tile").orderBy("node"))
+        met = texts.select("text", "rough").mapInArrow(tiles, "tile long, node long").select("node", neighbour.alias("other")).where("node != other")
+        return components(met.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()).withColumnRenamed("component", "rough")
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         names, sets = group["node"].to_numpy(), [shingles(text, width) for text in group["text"]]
         return pd.DataFrame([(names[a], names[b]) for a, b in links_within(sets, percent)], columns=["a", "b"], dtype="int64")
 
     facts = stored(keyed.mapInArrow(nodes, f"doc_id {id_type}, key long, n_shingles long, node long"), "shingle-sets")
-    neighbour = F.lag("node").over(Window.partitionBy("tile").orderBy("node"))
-    met = keyed.select("text").mapInArrow(tiles, "tile long, node long").select("node", neighbour.alias("other")).where("node != other")
-    rough = components(met.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()).withColumnRenamed("component", "rough")
-
     sizes = facts.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
+    first = rough_groups(keyed.select("text", F.lit(0).cast("long").alias("rough")))
+    _, met = apart(keyed.select("key", "text"), stored(sizes.join(first, "node").select("key", "rough"), "met"))
+    rough = rough_groups(met.where("rough IS NOT NULL"))
     members = stored(
         sizes.join(rough, "node").withColumn("weight", F.col("n_shingles") + 1000).withColumn("row", F.col("node")), "rough-groups"
     )
