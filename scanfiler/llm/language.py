@@ -140,7 +140,9 @@ def train_language_model(labelled: DataFrame, sample: int = 2000) -> LanguageMod
     It is fitted on ``sample`` documents at most, those with the smallest hash
     of their text, so reruns agree.
     """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").orderBy(F.xxhash64("text"), "lang").limit(sample).collect()
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("place"))
+    share = min(1.0, 2 * sample / max(known.count(), 1))  # of the hashes: about twice the sample, so tasks return few texts
+    rows = known.where(F.col("place") < int(share * (1 << 40))).orderBy("place", "text", "lang").limit(sample).collect()
     return fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
