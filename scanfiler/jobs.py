@@ -299,9 +299,9 @@ def pages_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return audit.pages_per_customer(a.folders, _inbox_facts(a, pages=False))
 
 
-def folder_presence(spark: SparkSession, root: str) -> DataFrame:
-    """Customers of either tree with presence flags."""
-    return audit.folder_presence(Archive(spark, root).folders)
+def folder_presence(spark: SparkSession, root: str, match: str = audit.CLEAN) -> DataFrame:
+    """Customers of either tree with presence flags; names are compared cleaned, or as they are with ``match="raw"``."""
+    return audit.folder_presence(Archive(spark, root).folders, match)
 
 
 def reconcile_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -532,9 +532,11 @@ def sample_documents(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, n
     return sampling.sample_documents(_inbox_facts(Archive(spark, root), pages=False).filter("opens"), seed, n)
 
 
-def augment_rotations(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A seeded random turn for every page, kept as ground truth."""
-    return sampling.augment_rotations(documents.page_rows(_inbox_facts(Archive(spark, root))), seed)
+def augment_rotations(
+    spark: SparkSession, root: str, seed: int = DEFAULT_SEED, p: float = sampling.ROTATE_PROBABILITY
+) -> DataFrame:
+    """A seeded random turn for every page, with probability ``p``, kept as ground truth."""
+    return sampling.augment_rotations(documents.page_rows(_inbox_facts(Archive(spark, root))), seed, p)
 
 
 def shuffle_pages(
@@ -545,9 +547,17 @@ def shuffle_pages(
     return sampling.shuffle_pages(pages, seed, page_cap)
 
 
-def sample_test_document(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_test_document(
+    spark: SparkSession,
+    root: str,
+    seed: int = DEFAULT_SEED,
+    n: int = sampling.SAMPLE_SIZE,
+    page_cap: int | None = sampling.PAGE_CAP,
+    p: float = sampling.ROTATE_PROBABILITY,
+    out_path: str | None = None,
+) -> DataFrame:
     """One merged test PDF of sampled, turned and shuffled pages; returns its page list."""
     from scanfiler.session import work_dir
 
-    out = work_dir(spark, "sample-test-document")
-    return samples.sample_test_document(Archive(spark, root).inbox_files, seed, f"{out}/test_document.pdf")
+    target = out_path or f"{work_dir(spark, 'sample-test-document')}/test_document.pdf"
+    return samples.sample_test_document(Archive(spark, root).inbox_files, seed, target, n, page_cap, p)

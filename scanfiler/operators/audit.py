@@ -28,6 +28,9 @@ def customer_folders(folders: DataFrame, tree: str | None = None) -> DataFrame:
     return top.select("tree", "name").distinct()
 
 
+PAGE_CHUNK = 10_000
+
+
 def _match_key(name: str, match: str) -> F.Column:
     if match == CLEAN:
         return clean_name(name, "dir")
@@ -149,8 +152,12 @@ def missing_pages(folders: DataFrame, inbox_facts: DataFrame, filed_files: DataF
         )
         .join(both, "customer", "left_semi")
     )
-    expected = docs.select(
-        "path", "customer", "_prefix", F.explode(F.sequence(F.lit(1), "declared_pages")).alias("page_no")
+    # A declared count can be wrong by any factor, so long ones are spread over many tasks.
+    first = F.explode(F.sequence(F.lit(1), "declared_pages", F.lit(PAGE_CHUNK))).alias("_first")
+    chunks = docs.select("path", "customer", "_prefix", "declared_pages", first).repartition("path", "_first")
+    expected = chunks.select(
+        "path", "customer", "_prefix",
+        F.explode(F.sequence("_first", F.least("declared_pages", F.col("_first") + (PAGE_CHUNK - 1)))).alias("page_no"),
     ).withColumn("name", page_name("_prefix", "page_no"))
     filed = filed_files.filter(P.top_folder("path").isNotNull()).select(
         clean_name(P.top_folder("path"), "dir").alias("customer"), P.file_name("path").alias("_file")

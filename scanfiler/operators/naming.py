@@ -172,13 +172,15 @@ def _claim(frame: pd.DataFrame) -> pd.DataFrame:
     """Claims of one name family in one folder, made one at a time in order."""
     taken = set(frame.loc[frame["current"], "name"])
     claims = frame[frame["claims"]].sort_values(["kind_order", "name"], kind="stable")
-    out = []
+    out, next_free = [], {}
     for row in claims.itertuples(index=False):
         new = row.clean
         if new in taken:
-            i = 1
+            # Names are only ever taken, so a search goes on where the last one for the name ended.
+            i = next_free.get(new, 1)
             while f"{row.stem}_{i}{row.ext}" in taken:
                 i += 1
+            next_free[new] = i + 1
             new = f"{row.stem}_{i}{row.ext}"
         taken.add(new)
         out.append((row.parent, row.path, row.kind, new))

@@ -129,13 +129,12 @@ def resolve_orientation(trials: DataFrame) -> DataFrame:
     ``source`` is ``accepted``, ``fallback`` or ``default``; ``trial_used`` is
     the deciding trial. A single aggregation by page, combined map-side.
     """
-    t = distinct_trials(trials)
     rotate = F.when(F.col("status") == "osd_failed", F.lit(0)).otherwise(F.coalesce("rotate", F.lit(0)))
     accepted = (F.col("status") == "ok") & (F.coalesce("conf", F.lit(0.0)) >= CONFIDENT)
     fallback = F.col("status").isin("ok", "osd_failed")
     # Rows of one trial that disagree (a page scored again) are taken in time order.
     when = F.struct("trial", "scored_at")
-    chosen = t.groupBy("path", "page_no").agg(
+    chosen = trials.groupBy("path", "page_no").agg(
         F.min_by(F.struct(F.col("trial").alias("t"), rotate.alias("r")), F.when(accepted, when)).alias("_acc"),
         F.max_by(F.struct(F.col("trial").alias("t"), rotate.alias("r")), F.when(fallback, when)).alias("_fb"),
     )

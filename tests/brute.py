@@ -6,7 +6,7 @@ import re
 import pyarrow.parquet as pq
 
 from scanfiler.functions import pdf
-from tests.test_names import python_clean
+from tests.test_names import expected_name
 
 
 def table(folder, name):
@@ -32,11 +32,11 @@ def parse(path):
     return ".", [], stem_and_suffix(segs[-1])[0]
 
 
-def page_name(path, k):
-    customer, subs, base = parse(path)
-    sub = "_".join(subs)
-    parts = [sub, base, f"page_{k}.pdf"] if sub else [base, f"page_{k}.pdf"]
-    return python_clean(customer, "dir"), python_clean("_".join(parts), "file")
+def page_name(path, number):
+    """The output folder and name of a page: all path parts below the customer, joined and cleaned as one name."""
+    customer, *below = parse(path)
+    folders, base = below
+    return expected_name(customer, "dir"), expected_name("_".join([*folders, base, f"page_{number}.pdf"]), "file")
 
 
 def facts(folder):
@@ -83,7 +83,7 @@ def plan_renames(entries):
         taken = {name for _, name, _ in items}
         claims = []
         for path, name, kind in items:
-            clean = python_clean(name, kind)
+            clean = expected_name(name, kind)
             if clean == "":
                 status[(path, kind)] = "invalid"
             elif clean == name:

@@ -121,21 +121,21 @@ def test_missing_pages_against_name_search(spark, folder):
     tops = {}
     for r in brute.table(folder, "folders"):
         if r["parent"] == "":
-            tops.setdefault(brute.python_clean(r["name"], "dir"), set()).add(r["tree"])
+            tops.setdefault(brute.expected_name(r["name"], "dir"), set()).add(r["tree"])
     both = {c for c, t in tops.items() if t == {"inbox", "filed"}}
     found = {}
     import re
 
     for p in filed:
         if "/" in p:
-            c = brute.python_clean(p.split("/")[0], "dir")
+            c = brute.expected_name(p.split("/")[0], "dir")
             n = p.rpartition("/")[2]
             found.setdefault(c, set()).update({n, re.sub(r"_[0-9]+\.pdf$", ".pdf", n)})
     expected = {}
     for path, f in facts.items():
         if f["status"] not in pdf.OPENS or "/" not in path:
             continue
-        c = brute.python_clean(path.split("/")[0], "dir")
+        c = brute.expected_name(path.split("/")[0], "dir")
         if c not in both:
             continue
         miss = [k for k in range(1, f["declared_pages"] + 1) if brute.page_name(path, k)[1] not in found.get(c, set())]

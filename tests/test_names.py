@@ -29,22 +29,15 @@ CASES = [
 ]
 
 
-def python_clean(name, kind):
-    """The nine rules written plainly in Python, as a second opinion."""
-    import re
-
+def expected_name(name, kind):
+    """The nine rules on single characters: what separates words is dropped, and words are joined again."""
     if kind == "file":
-        name = name.replace("Documenti ", "").replace(" - ", "_")
-    name = name.strip().replace(" ", "_").lower()
-    base, sep, ext = name.rpartition(".")
-    if sep and ext:
-        name = re.sub(r"[^A-Za-z0-9_]", "_", base) + "." + re.sub(r"[^A-Za-z0-9_]", "_", ext)
-    else:
-        name = re.sub(r"[^A-Za-z0-9_]", "_", name)
-    name = re.sub(r"_{2,}", "_", name).strip("_")
-    if kind == "dir":
-        name = name.replace(".", "_")
-    return name
+        name = "_".join("".join(name.split("Documenti ")).split(" - "))
+    text = name.strip().lower()
+    dot = text.rfind(".") if not text.endswith(".") else -1
+    kept = [c if (c.isascii() and c.isalnum()) or at == dot else " " for at, c in enumerate(text)]
+    joined = "_".join("".join(kept).split())
+    return joined if kind == "file" else "_".join(joined.split("."))
 
 
 def test_golden_cases(spark):
@@ -52,7 +45,7 @@ def test_golden_cases(spark):
     got = df.select("name", "kind", "expected", clean_name("name", F.col("kind")).alias("clean")).collect()
     for row in got:
         assert row.clean == row.expected, row
-        assert python_clean(row.name, row.kind) == row.expected, row
+        assert expected_name(row.name, row.kind) == row.expected, row
 
 
 @pytest.mark.parametrize("kind", ["file", "dir"])
@@ -73,4 +66,4 @@ def test_against_python_on_inbox_names(spark, medium):
     for r in rows:
         if "İ" in r.name:
             continue
-        assert r.clean == python_clean(r.name, r.kind), r
+        assert r.clean == expected_name(r.name, r.kind), r
