@@ -86,7 +86,7 @@ def _segments(texts: DataFrame, width: int, gram: int, filter_bits: int | None =
     return texts.mapInArrow(segments, "anchor long, key long, start long, text binary")
 
 
-def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28, shard_bytes: int = 2_000_000) -> DataFrame:
+def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28, shard_bytes: int = 1_000_000) -> DataFrame:
     """The byte spans ``(key, spans)`` of ``texts(key, text)`` covered by ``width`` bytes that also start elsewhere.
 
     Windows are sent where their anchor belongs, so equal ones meet. A Bloom

@@ -241,7 +241,7 @@ def test_suffix_array_and_common_prefixes():
     assert [r.tolist() for r in repeated_windows([b"xabcd", b"", b"abcdy", b"zzzz"], 3)] == [[1, 2], [], [0, 1], [0, 1]]
 
 
-@pytest.mark.parametrize("shard_bytes", [2_000_000, 3_000])
+@pytest.mark.parametrize("shard_bytes", [1_000_000, 3_000])
 def test_repeated_passages_go(docs, rows, shard_bytes, monkeypatch):
     monkeypatch.setattr(repeated_passages, "__defaults__", (1 << 28, shard_bytes))
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
