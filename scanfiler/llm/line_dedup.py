@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanfiler.llm.bloom import BITS, apart, cell, repeated, with_hit
-from scanfiler.llm.tables import document_key, stored
+from scanfiler.llm.tables import document_key, slices, stored
 from scanfiler.session import ship_package
 
 
@@ -39,7 +39,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = BITS
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [sorted({d for x in (text or "").encode().split(b"\n") if (d := line_digest(x, min_chars))}) for text in batch["text"].to_pylist()]
             yield pa.record_batch([batch["key"], batch["doc_id"], pa.array(found, pa.list_(pa.binary()))], ["key", "doc_id", "digests"])
 
@@ -68,7 +68,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = BITS) -
     """
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             pairs = zip(batch["text"].to_pylist(), batch["digests"].to_pylist(), strict=True)
             dropped, kept = zip(*(drop_lines(text, gone or [], min_chars) for text, gone in pairs), strict=True) if batch.num_rows else ((), ())
             yield pa.record_batch(

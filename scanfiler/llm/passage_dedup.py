@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scanfiler.llm.bloom import BITMAP_BITS, apart, repeated
 from scanfiler.llm.suffix_array import repeated_windows
-from scanfiler.llm.tables import document_key, stored
+from scanfiler.llm.tables import document_key, slices, stored
 from scanfiler.session import ship_package
 
 FACTOR = 0x9E3779B97F4A7C15
@@ -68,7 +68,7 @@ def _segments(texts: DataFrame, width: int, gram: int, filter_bits: int | None =
     """The runs of ``texts(key, start, text)`` as texts of their own: ``(anchor, key, start, text)``."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, places, anchors, parts = [], [], [], []
             for key, start, text in zip(*(batch[c].to_pylist() for c in ("key", "start", "text")), strict=True):
                 starts, ends, found = cut(text, width, gram)
@@ -99,7 +99,7 @@ def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28,
     spark = texts.sparkSession
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [cut(text, width, width // 4)[2] & np.uint64(filter_bits - 1) for text in batch["text"].to_pylist()]
             yield pa.record_batch([pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))], ["cell"])
 
@@ -155,7 +155,7 @@ def dedup_passages(docs: DataFrame, width: int = 200) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             pairs = zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)
             results = [remove_spans(text, [(s["first"], s["last"]) for s in spans or ()]) for text, spans in pairs]
             columns = [pa.array([n for n, _ in results], pa.int64()), pa.array([kept for _, kept in results], pa.binary())]
