@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanfiler.llm.bloom import BITS, apart, cell, repeated, with_hit
-from scanfiler.llm.tables import document_key, slices, stored
+from scanfiler.llm.tables import WHITE, ascii_lower, document_key, slices, stored
 from scanfiler.session import ship_package
 
 
@@ -19,7 +19,7 @@ def line_digest(line: bytes, min_chars: int) -> bytes | None:
     key = line.strip().lower()
     if len(key) < min_chars or len(key) < 4 * min_chars and len(key.decode()) < min_chars:
         return None
-    return hashlib.blake2b(key, digest_size=16).digest()
+    return hashlib.sha256(key).digest()
 
 
 def drop_lines(text: str, digests: list[bytes], min_chars: int) -> tuple[int, str]:
@@ -32,21 +32,18 @@ def drop_lines(text: str, digests: list[bytes], min_chars: int) -> tuple[int, st
 def repeated_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = BITS) -> DataFrame:
     """What each document loses, ``(key, digests)``: its lines that a document with a smaller doc_id has too.
 
-    ``docs`` has a ``key`` for each document. Every document's distinct lines are
+    ``docs`` has a ``key`` for each document and no null text. All lines are
     hashed into cells; a cell's first hit marks it as seen once, the next one as
     seen twice. Only lines whose cell was seen twice are shuffled, to confirm
     them by digest and to find the first document of each.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = [sorted({d for x in (text or "").encode().split(b"\n") if (d := line_digest(x, min_chars))}) for text in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["key"], batch["doc_id"], pa.array(found, pa.list_(pa.binary()))], ["key", "doc_id", "digests"])
-
-    ship_package(docs.sparkSession)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    lines = stored(docs.select("key", "doc_id", "text").mapInArrow(digests, f"key long, doc_id {id_type}, digests array<binary>"), "lines")
-    each = lines.select("key", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id").alias("doc"), F.explode("digests").alias("digest"))
+    line = ascii_lower(F.btrim("line", F.lit(WHITE)))
+    each = docs.select("key", "doc_id", F.explode(F.split("text", "\n")).alias("line")).select("key", "doc_id", line.alias("line"))
+    hashed = each.where(F.length("line") >= min_chars).select(
+        "key", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id").alias("doc"), F.unhex(F.sha2("line", 256)).alias("digest")
+    )
+    each = stored(hashed, "lines")
     where = cell(F.col("digest"), 1, filter_bits)
     suspects = with_hit(each, repeated(each.select(where.alias("cell"))), where, "again").where("again").select("key", "doc", "digest")
     owners = suspects.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
@@ -75,6 +72,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, filter_bits: int = BITS) -
                 [batch["doc_id"], batch["n_lines"], pa.array(dropped, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_lines", "n_dropped", "kept"]
             )
 
+    ship_package(docs.sparkSession)
     keyed = document_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     changes = stored(repeated_lines(keyed, min_chars, filter_bits), "repeated-lines")
     counted = keyed.withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
