@@ -51,43 +51,56 @@ class Bands:
 
     A set that is similar to a larger one lies in the same band or the one
     below. In each band the hashes are dealt into more parts than two similar
-    sets can differ in: ``spare + 1`` parts at least are then equal, and equal
-    parts are tiles. That lets each set leave out its lightest parts, whole
-    levels of equal weight up to ``spare`` parts: the heaviest equal part is never
-    among them. Light parts are the ones that unlike documents share, for the
-    sake of one common passage.
+    sets can differ in: ``light + common + 1`` parts at least are then equal, and
+    equal parts are tiles. That lets each set leave out its lightest parts, whole
+    levels of equal weight up to ``light`` parts, and after them the ``common``
+    tiles that most sets hold: two similar sets still share the rarest one of
+    their equal parts. Common tiles are what unlike documents share, for the
+    sake of one passage.
     """
 
     def __init__(self, percent: int):
         self.percent, self.edges = percent, [1]
 
-    def parts(self, band: int) -> tuple[int, int]:
-        """How many parts a band has, and how many of them are spare."""
+    def parts(self, band: int) -> tuple[int, int, int]:
+        """How many parts a band has, and how many light and how many common ones may be left out."""
         while len(self.edges) < band + 2:
             self.edges.append(self.edges[-1] * 100 // self.percent + 1)
         largest = self.edges[band + 1] - 1
         needed = (100 - self.percent) * 2 * largest // (100 + self.percent) + 1
-        spare = needed // 6 + 2
-        return needed + spare, spare
+        light, common = needed // 16 + 1, needed // 8 + 2
+        return needed + light + common, light, common
 
-    def tiles(self, hashes: np.ndarray, deal: int = 0) -> np.ndarray:
-        """The tiles of a set, in its own band and as the smaller one in the next; each ``deal`` makes other parts."""
-        hashes = mixed(hashes + np.uint64(deal))
+    def tiles(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tiles of a set, in its own band and as the smaller one in the next, and how many common ones it may leave out there."""
         while self.edges[-1] <= len(hashes):
             self.parts(len(self.edges) - 1)
         own = bisect_right(self.edges, len(hashes)) - 1
-        found = []
+        found, spare = [], []
         for band in (own, own + 1):
-            parts, spare = self.parts(band)
+            parts, light, common = self.parts(band)
             part = (hashes % np.uint64(parts)).astype(np.int64)
             sums = np.zeros(parts, np.uint64)
             np.add.at(sums, part, mixed(hashes))
             weights = np.bincount(part, minlength=parts)
             levels = np.bincount(weights)
-            least = np.flatnonzero(np.cumsum(levels) - levels <= spare)[-1]
+            least = np.flatnonzero(np.cumsum(levels) - levels <= light)[-1]
             keys = mixed(mixed(sums + np.uint64(band)) * ODD + np.arange(parts, dtype=np.uint64))
             found.append(keys[weights >= least])
-        return np.concatenate(found).view(np.int64)
+            spare.append(np.full(len(found[-1]), common, np.int32))
+        return np.concatenate(found).view(np.int64), np.concatenate(spare)
+
+
+def rare_tiles(tiles: DataFrame) -> DataFrame:
+    """The ``(tile, node)`` in which sets meet: each set leaves out its ``common`` most widely held tiles.
+
+    Tiles of a single node go first, so only the few shared ones are ordered.
+    """
+    holders = Window.partitionBy("tile")
+    held = tiles.select("*", F.count("*").over(holders).alias("holders"), F.min("node").over(holders).alias("least"), F.max("node").over(holders).alias("most"))
+    shared = held.where("least != most").groupBy("tile", "node", "common").agg(F.first("holders").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("node", "common").orderBy(F.desc("holders"), "tile"))
+    return shared.withColumn("place", place).where("place > common").select("tile", "node")
 
 
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -126,10 +139,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, block:
     connect, named after its smallest doc_id. The document with that doc_id
     ``stands`` for the group; of several with it, those of one text do.
 
-    Equal sets become one node. Nodes that share a tile are neighbours in a
-    rough grouping, which keeps all linked sets together. The sets of a rough
-    group are dealt into tiles a second time, in another way, which parts most
-    of those that met by chance. Each rough group is
+    Equal sets become one node. Nodes that share a tile, other than the most
+    common ones, are neighbours in a rough grouping, which keeps all linked sets
+    together and parts those that only have a passage in common. Each rough group is
     sorted by size and cut into blocks of about ``block`` shingles, and each pair
     of blocks close enough in size is compared in one task, which returns no
     more links than it has sets. So no task holds more than two blocks, and
@@ -154,15 +166,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, block:
         bands = Bands(percent)
         for batch in batches:
             sets = {}
-            for text, rough in zip(batch["text"].to_pylist(), batch["rough"].to_pylist(), strict=True):
+            for text in batch["text"].to_pylist():
                 if len(hashes := shingles(text, width)):
-                    sets[set_name(hashes)] = bands.tiles(hashes, rough % 2**64)
-            names = np.repeat(np.array(list(sets), np.int64), [len(keys) for keys in sets.values()])
-            yield pa.record_batch([pa.array(np.concatenate([np.empty(0, np.int64), *sets.values()])), pa.array(names)], ["tile", "node"])
+                    sets[set_name(hashes)] = bands.tiles(hashes)
+            names = np.repeat(np.array(list(sets), np.int64), [len(keys) for keys, _ in sets.values()])
+            keys = np.concatenate([np.empty(0, np.int64), *(keys for keys, _ in sets.values())])
+            common = np.concatenate([np.empty(0, np.int32), *(common for _, common in sets.values())])
+            yield pa.record_batch([pa.array(keys), pa.array(names), pa.array(common)], ["tile", "node", "common"])
 
     def rough_groups(texts: DataFrame) -> DataFrame:
         neighbour = F.lag("node").over(Window.partitionBy("tile").orderBy("node"))
-        met = texts.select("text", "rough").mapInArrow(tiles, "tile long, node long").select("node", neighbour.alias("other")).where("node != other")
+        met = rare_tiles(texts.mapInArrow(tiles, "tile long, node long, common int")).select("node", neighbour.alias("other")).where("other IS NOT NULL")
         return components(met.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()).withColumnRenamed("component", "rough")
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
@@ -171,9 +185,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, block:
 
     facts = stored(keyed.mapInArrow(nodes, f"doc_id {id_type}, key long, n_shingles long, node long"), "shingle-sets")
     sizes = facts.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
-    first = rough_groups(keyed.select("text", F.lit(0).cast("long").alias("rough")))
-    _, met = apart(keyed.select("key", "text"), stored(sizes.join(first, "node").select("key", "rough"), "met"))
-    rough = rough_groups(met.where("rough IS NOT NULL"))
+    rough = rough_groups(keyed.select("text"))
     members = stored(
         sizes.join(rough, "node").withColumn("weight", F.col("n_shingles") + 1000).withColumn("row", F.col("node")), "rough-groups"
     )

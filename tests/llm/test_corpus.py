@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scanfiler.llm.decontamination import find_contamination
 from scanfiler.llm.exact_dedup import exact_duplicates
-from scanfiler.llm.jaccard_join import Bands, similar_documents
+from scanfiler.llm.jaccard_join import Bands, rare_tiles, similar_documents
 from scanfiler.llm.language import Chains, forward_backward, identify_languages
 from scanfiler.llm.line_dedup import dedup_lines
 from scanfiler.llm.mixing import mix_sources, source_targets
@@ -120,19 +120,28 @@ def test_similar_documents_form_groups(docs, rows):
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-def test_similar_sets_share_a_tile(percent):
+def test_similar_sets_share_more_tiles_than_they_may_leave_out(percent):
     rng, similar = np.random.default_rng(1), 0
-    for deal in range(1500):
+    for _ in range(1500):
         base = np.unique(rng.integers(0, 2**63, rng.integers(1, 300), dtype=np.uint64))
         gone = rng.integers(0, len(base) // 5 + 1)
         other = np.unique(np.r_[base[gone:], rng.integers(0, 2**63, rng.integers(0, len(base) // 8 + 2), dtype=np.uint64)])
         common = len(np.intersect1d(base, other))
         if 100 * common >= percent * (len(base) + len(other) - common):
             similar += 1
-            assert len(np.intersect1d(Bands(percent).tiles(base, deal), Bands(percent).tiles(other, deal)))
+            (tiles, spare), (others, _) = Bands(percent).tiles(base), Bands(percent).tiles(other)
+            shared = np.isin(tiles, others)
+            assert any(shared[spare == n].sum() > n for n in np.unique(spare))
     assert similar > 500
 
 
+def test_sets_meet_in_their_rarest_common_tiles(spark):
+    # Tile 1 is held by all; 2 and 3 by two sets each, 4 by one. Each set may leave out one. Node 7 is there twice.
+    tiles = [(1, n, 1) for n in (5, 6, 7, 7, 8)] + [(2, 5, 1), (2, 6, 1), (3, 7, 1), (3, 7, 1), (3, 8, 1), (4, 8, 1)]
+    frame = spark.createDataFrame(tiles, "tile long, node long, common int")
+    assert sorted(map(tuple, rare_tiles(frame).collect())) == [(2, 5), (2, 6), (3, 7), (3, 8)]
+
+
 def test_benchmark_passages(spark, docs, rows):
     word = lambda text: "".join(c if c > "\x7f" or c.isalnum() else " " for c in lower(text or "")).split(" ")
     cut = lambda text: [w for w in word(text) if w]
