@@ -213,7 +213,9 @@ def file_archive(
         # plans, not by listing the filed tree, which grows with every batch.
         occupied = filed_names(filed_files).unionByName(_earlier_names(spark, run, batch_id))
         checked = materialize(check_pages(todo, report_unopened=True))
-        plan = plan_pages(checked.filter(F.col("page_no").isNotNull()), trials, occupied)
+        # Only this batch's trials are summed up, however many the archive has.
+        own_trials = trials.join(checked.select("path").distinct(), "path", "left_semi")
+        plan = plan_pages(checked.filter(F.col("page_no").isNotNull()), own_trials, occupied)
         plan.write.mode("overwrite").parquet(f"{run.plans_root.rstrip('/')}/batch_id={batch_id}")
         plan = _stored_plan(spark, run, batch_id)
         if plan.count() != checked.filter(F.col("page_no").isNotNull()).count():

@@ -53,3 +53,18 @@ def test_only_contested_chains_are_claimed_in_order(spark):
     sizes = claimants.join(roots, ["parent", "clean"]).groupBy("parent", "root").count()
     # The hot folder's thousands of names do not form one ordered group.
     assert sizes.agg(F.max("count")).first()[0] < 50
+
+
+def test_applying_a_plan_moves_files_with_their_folders(spark):
+    # A made-up tree; one of the files is not in the plan.
+    entries = [("My Scans", "", "My Scans", "dir"), ("My Scans/A b.pdf", "My Scans", "A b.pdf", "file"), ("My Scans/ok.pdf", "My Scans", "ok.pdf", "file")]
+    plan = naming.plan_renames(spark.createDataFrame(entries, "path string, parent string, name string, kind string"))
+    new = {(p, k): n for (p, k), (n, _) in brute.plan_renames(entries).items()}
+    files = spark.createDataFrame([(1, "My Scans/A b.pdf"), (2, "My Scans/ok.pdf"), (3, "Other/x y.pdf"), (4, None)], "length long, path string")
+    moved = naming.apply_renames(files, plan, "file")
+    assert moved.columns == files.columns
+    assert {r.length: r.path for r in moved.collect()} == {
+        1: new["My Scans/A b.pdf", "file"], 2: new["My Scans/ok.pdf", "file"], 3: "Other/x y.pdf", 4: None
+    }
+    folders = spark.createDataFrame([("My Scans",)], "path string")
+    assert [r.path for r in naming.apply_renames(folders, plan, "dir").collect()] == [new["My Scans", "dir"]]
