@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pandas.util import hash_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfiler.session import ship_package
@@ -134,16 +134,28 @@ def fit(texts: list[str], languages: list[str], epochs: int = 3, length: int = 1
     return LanguageModel(labels, weights.astype(np.float32), moves)
 
 
-def train_language_model(labelled: DataFrame, sample: int = 2000) -> LanguageModel | None:
+def training_texts(labelled: DataFrame, each: int) -> DataFrame:
+    """``each`` different texts ``(lang, text)`` of every language, or all of a language that has fewer.
+
+    They are those with the smallest hash, so reruns agree. Copies count once,
+    so no text crowds out others, and a rare language is drawn like a common one.
+    """
+    places = 1 << 40
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.pmod(F.xxhash64("text"), F.lit(places)).alias("place"))
+    share = F.lit(2.0 * each + 50) / F.approx_count_distinct("place")  # of the hashes: about twice the texts needed, so tasks return few
+    ends = known.groupBy("lang").agg((F.least(share, F.lit(1.0)) * places).cast("long").alias("end"))
+    few = known.join(F.broadcast(ends), "lang").where("place < end").select("lang", "place", "text").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
+    return few.withColumn("rank", rank).where(F.col("rank") <= each).select("lang", "text")
+
+
+def train_language_model(labelled: DataFrame, each: int = 500) -> LanguageModel | None:
     """A model from ``labelled(text, lang)``; None without any labelled text.
 
-    It is fitted on ``sample`` documents at most, those with the smallest hash
-    of their text, so reruns agree.
+    It knows every language that labels a text, from ``each`` different texts of it at most.
     """
-    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("place"))
-    share = min(1.0, 2 * sample / max(known.count(), 1))  # of the hashes: about twice the sample, so tasks return few texts
-    rows = known.where(F.col("place") < int(share * (1 << 40))).orderBy("place", "text", "lang").limit(sample).collect()
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
+    rows = sorted((r["lang"], r["text"]) for r in training_texts(labelled, each).collect())
+    return fit([text for _, text in rows], [lang for lang, _ in rows]) if rows else None
 
 
 class Tagger:
@@ -224,13 +236,14 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def identify_languages(docs: DataFrame, sample: int = 2000) -> DataFrame:
+def identify_languages(docs: DataFrame, each: int = 500) -> DataFrame:
     """``(doc_id, held_out, lang_pred, score)`` for every document, by a model of the others' ``lang``.
 
+    The model learns from ``each`` different texts of every language at most.
     Null labels are not learned from; a null doc_id is not held out. Repeated
     rows get the same answer. Other columns are not read. An empty table gives
     an empty result.
     """
-    model = train_language_model(docs.where(~is_held_out()), sample)
+    model = train_language_model(docs.where(~is_held_out()), each)
     tagged = docs.select("doc_id", is_held_out().alias("held_out"), language_of(F.col("text"), model, docs).alias("found"))
     return tagged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

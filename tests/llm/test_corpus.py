@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from scanfiler.llm.decontamination import find_contamination
 from scanfiler.llm.exact_dedup import exact_duplicates
 from scanfiler.llm.jaccard_join import Bands, rare_tiles, similar_documents
-from scanfiler.llm.language import Chains, forward_backward, identify_languages
+from scanfiler.llm.language import Chains, forward_backward, identify_languages, train_language_model, training_texts
 from scanfiler.llm.line_dedup import dedup_lines
 from scanfiler.llm.mixing import mix_sources, source_targets
 from scanfiler.llm.passage_dedup import dedup_passages, repeated_passages
@@ -293,6 +293,15 @@ def test_languages_of_held_out_documents(spark, medium):
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count()
 
 
+def test_rare_languages_are_learned_beside_common_and_copied_texts(spark):
+    texts = [(f"the house with number {i} is on the hill", "en") for i in range(400)] + [("das haus steht auf dem berg", "de")] * 2000
+    texts += [("la maison est sur la colline", "fr"), (None, "it"), ("una casa", None)]
+    labelled = spark.createDataFrame(texts, "text string, lang string")
+    assert train_language_model(labelled, 20).labels == ["de", "en", "fr"]
+    drawn = training_texts(labelled, 20).collect()
+    assert len(set(drawn)) == len(drawn) and collections.Counter(r.lang for r in drawn) == {"en": 20, "de": 1, "fr": 1}
+
+
 def test_texts_without_letters_have_no_language(docs, rows):
     found = identify_languages(docs.withColumn("lang", F.when(F.length("text") > 300, F.col("source"))))
     unknown = {(r.doc_id, r.score) for r in found.where("lang_pred = 'und'").collect()}
