@@ -21,10 +21,10 @@ from scanfiler.llm.tables import stored
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text has a language; those without a letter go."""
+    """Documents whose text has a language; those without a letter go, also if no document names its language."""
     model = train_language_model(docs.where(~is_held_out()))
     if model is None:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(F.col("text"), model, docs)["lang"] != UNKNOWN)
 
 

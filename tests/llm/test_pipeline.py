@@ -30,6 +30,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert docs.groupBy("shard").agg((F.max("slot") + 1 == F.count("*")).alias("full")).where("full").count() == 16
 
 
+def test_texts_without_letters_go_also_without_known_languages(spark):
+    texts = ["one", "12 34 !", None, "", "été", "7 ß"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.in_a_language(spark, docs, "").collect()} == {0, 4, 5}
+
+
 def test_a_run_returns_all_documents_in_shards(spark, small):
     result = corpus_pipeline.run(spark, small)
     assert result.columns == [*spark.read.parquet(os.path.join(small, "documents.parquet")).columns, "shard", "slot"]
