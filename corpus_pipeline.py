@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfiler.llm.decontamination import find_contamination
+from scanfiler.llm.decontamination import find_contamination, words
 from scanfiler.llm.jaccard_join import similar_documents
 from scanfiler.llm.language import UNKNOWN, is_held_out, language_of, train_language_model
 from scanfiler.llm.mixing import mix_sources
@@ -35,8 +35,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a ten-word passage of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents without a ten-word passage of a benchmark item; shorter items have none, so everyday words stay."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.size(words(F.col("text"))) >= 10)
+    found = find_contamination(docs, items, width=10)
     return with_copies(docs, found.groupBy("key").agg(F.count("*").alias("n"), F.sum((~F.col("contaminated")).cast("int")).alias("copies")))
 
 

@@ -36,6 +36,13 @@ def test_texts_without_letters_go_also_without_known_languages(spark):
     assert {r.doc_id for r in corpus_pipeline.in_a_language(spark, docs, "").collect()} == {0, 4, 5}
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    item = "which of these ten words is the last one here"
+    spark.createDataFrame([(1, item), (2, "house"), (3, "a red house")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "There is a red house."), (2, f"So, {item}?"), (3, item[:-5])], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_benchmark_passages(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
 def test_a_run_returns_all_documents_in_shards(spark, small):
     result = corpus_pipeline.run(spark, small)
     assert result.columns == [*spark.read.parquet(os.path.join(small, "documents.parquet")).columns, "shard", "slot"]
