@@ -1,7 +1,8 @@
 """From raw documents to training shards, in five stages.
 
 ``STAGES`` lists the stages; each takes ``(spark, docs, folder)`` and returns the
-documents it keeps, with the same columns. The last one adds shard and slot.
+documents it keeps, with the same columns. The last one adds shard and slot, in
+place of any columns of these names.
 ``run`` applies them to the ``documents`` table of a folder and stores each
 result before the next stage reads it.
 """

@@ -15,12 +15,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     item, original = text(15), text(200)
     texts = [text(60) for _ in range(300)] + [original] * 3 + [original + " end", "12 34 !", None, "", f"{text(30)} {item} {text(30)}"]
     rows = [(i, t, "en", f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)]
-    spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    others = ["key", "bucket", "bitmap", "changed", "copies", "copy", "n", "row", "cell", "place", "places", "document", "shard", "slot"]
+    table = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string, n_chars long")
+    table.withColumns({name: F.concat(F.lit(name), "doc_id") for name in others}).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
     docs, kept = spark.read.parquet(str(tmp_path / "documents.parquet")), []
-    for _, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, str(tmp_path)).persist()
+    for name, stage in corpus_pipeline.STAGES:
+        columns, docs = docs.columns, stage(spark, docs, str(tmp_path)).persist()
+        assert sorted(docs.columns) == sorted(columns)
+        same = others[:-2] if name == "shards" else others
+        assert docs.where(F.array(*same) != F.array(*[F.concat(F.lit(c), "doc_id") for c in same])).isEmpty()
         kept.append(sorted(r.doc_id for r in docs.select("doc_id").collect()))
     assert kept[0] == sorted([0, *range(304), 307])
     assert kept[1] == [*range(301), 307]
