@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanfiler.llm.alignment import align_tokens
 from scanfiler.llm.decontamination import find_contamination
 from scanfiler.llm.exact_dedup import exact_duplicates
+from scanfiler.llm.fill_in_middle import fill_in_middle, restore_order
 from scanfiler.llm.jaccard_join import similar_documents
 from scanfiler.llm.language import identify_languages
 from scanfiler.llm.line_dedup import dedup_lines
 from scanfiler.llm.mixing import mix_sources
 from scanfiler.llm.passage_dedup import dedup_passages
+from scanfiler.llm.secret_scan import KINDS, find_secrets, written
 from scanfiler.llm.sharding import shard_documents
 from scanfiler.llm.token_counts import count_tokens
 from scanfiler.llm.training_order import write_training_order
@@ -79,3 +82,24 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labels of three quarters of them."""
     return identify_languages(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with digests of the result and of the text put back."""
+    restored = restore_order(fill_in_middle(_table(spark, folder, "documents")))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: those of known forms, counted, and all with their places."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in (*KINDS, "random")]
+    base, spans = F.sha2(written(*KINDS), 256).alias("base_sha256"), written(*KINDS, "random").alias("spans")
+    return found.select("doc_id", *counts[:3], base, spans, counts[3])
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document; their files are in the folder ``TOKENIZER_DIR``."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(_table(spark, folder, "documents"), *files)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,39 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4_000_000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The batches cut where their ``column`` exceeds ``most`` bytes, each with those bytes and where every value begins and ends.
+
+    A value longer than that is a portion of its own. There must be no nulls.
+    """
+    for batch in batches:
+        values = batch[column].cast(pa.large_binary())
+        offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1)
+            first, last = int(offsets[start]), int(offsets[stop])
+            data = np.frombuffer(values.buffers()[2], np.uint8)[first:last] if last > first else np.empty(0, np.uint8)
+            yield batch.slice(start, stop - start), data, offsets[start : stop + 1] - first
+            start = stop
+
+
+def frequent(table: DataFrame, most: int, count: str = "n") -> DataFrame:
+    """The rows of ``table`` with the largest counts, at most ``most`` of them.
+
+    Rows of about the same count are taken or left together: a short histogram
+    of the counts tells down to which one they fit, so no rows are sorted.
+    """
+    level = F.floor(F.log2(count) * 16)
+    fits, lowest = 0, 1 << 20
+    for row in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):
+        fits += row["count"]
+        if fits > most:
+            break
+        lowest = row["level"]
+    return table.where(level >= lowest)
+
+
 def ascii_lower(text):
     """``text`` with only A-Z lower-cased; letters outside ASCII stay as they are."""
     plain = F.octet_length(text) == F.length(text)
