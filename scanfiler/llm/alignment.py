@@ -7,7 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from scanfiler.session import ship_package
 
 # Both tokenizers end a token before such a space, and what they do on one side doesn't depend on the other.
 BREAK = re.compile(r"(?<=\S)(?= \S)")
-UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
+UNEVEN = re.compile(r" \s|\A\s| \Z")
 
 Ids = "<u4"
 MARK = "▁"
@@ -59,7 +59,7 @@ class Tokenizers:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids = [np.empty(0, np.int64), np.empty(0, np.int64)]
+        self.ids = [np.empty(0, Ids), np.empty(0, Ids)]
         self.starts = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
         self.faithful = np.empty(0, bool)
 
@@ -74,35 +74,40 @@ class Tokenizers:
 
     def parts(self, text: str) -> list[str]:
         """The text's parts, each without the space before it."""
-        if not self.parts_are_safe:
-            return [text]
+        if not text or not self.parts_are_safe:
+            return [text] if text else []
         return [p[1:] for p in BREAK.split(" " + text)] if UNEVEN.search(text) else text.split(" ")
 
-    def learn(self) -> None:
-        """Encode the parts that were met for the first time."""
-        new = list(islice(self.known, len(self.faithful), None))
+    def learn(self, new: list[str]) -> None:
+        """Encode parts that were not met before."""
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         found = self.encoded(new)
+        flat = [list(chain.from_iterable(lists)) for lists in found]
+        # Tokens never move bytes from one part to another, so all parts can be compared at once.
+        whole = (" " + " ".join(new)).encode()
+        same = all(b"".join(map(names.__getitem__, ids)) == whole for names, ids in zip((self.bytes_a, self.bytes_b), flat, strict=True))
+        self.faithful = np.r_[self.faithful, np.ones(len(new), bool) if same else np.fromiter(map(self.is_faithful, new, *found), bool, len(new))]
         for side, lists in enumerate(found):
-            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for ids in lists for i in ids), np.int64, int(sizes.sum()))
-            self.starts[side] = np.r_[self.starts[side], self.starts[side][-1] + np.cumsum(sizes)]
-            self.ids[side] = np.r_[self.ids[side], flat]
-        self.faithful = np.r_[self.faithful, np.fromiter(map(self.is_faithful, new, *found), bool, len(new))]
+            ends = np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))
+            self.starts[side] = np.r_[self.starts[side], self.starts[side][-1] + ends]
+            self.ids[side] = np.r_[self.ids[side], np.array(flat[side], Ids)]
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+    def encode(self, texts: list[str], step: int = 50_000) -> tuple[list[bytes], list[bytes]]:
         """The ids of each text by both tokenizers; none where the tokens don't make up the text."""
         if len(self.known) > self.most:
             self.forget()
-        known = self.known
-        places = [[known.setdefault(p, len(known)) for p in self.parts(t)] if t else [] for t in texts]
-        self.learn()
-        sizes = np.fromiter(map(len, places), np.int64, len(places))
-        flat, owner = np.fromiter((i for p in places for i in p), np.int64, int(sizes.sum())), np.repeat(np.arange(len(texts)), sizes)
+        parts = [self.parts(t) for t in texts]
+        new = list(set(chain.from_iterable(parts)).difference(self.known))
+        for start in range(0, len(new), step):
+            self.learn(new[start : start + step])
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        flat = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
+        owner = np.repeat(np.arange(len(texts)), sizes)
         result = []
         for ids, starts in zip(self.ids, self.starts, strict=True):
             lengths = starts[flat + 1] - starts[flat]
             ends = np.cumsum(np.bincount(owner, lengths, len(texts)).astype(np.int64))
-            joined = ids[ragged(starts[flat], lengths)].astype(Ids)
+            joined = ids[ragged(starts[flat], lengths)]
             result.append([joined[a:b].tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends, strict=True)])
         for i in np.unique(owner[~self.faithful[flat]]):
             a, b = self.encoded([texts[i]])
@@ -111,6 +116,13 @@ class Tokenizers:
         return result[0], result[1]
 
 
+def ends_in(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the ``ends`` are among the ``others``; both go up to the same byte."""
+    marks = np.zeros(int(others[-1]) + 1 if len(others) else 1, bool)
+    marks[others] = True
+    return marks[ends]
+
+
 class Aligned:
     """The tokens of some texts, given as the bytes of their ids, with groups and links."""
 
@@ -119,28 +131,27 @@ class Aligned:
         count = lambda c: np.fromiter((len(x) // 4 for x in batch[c].to_pylist()), np.int64, batch.num_rows)
         self.a, self.b, self.n_a, self.n_b = read("a"), read("b"), count("a"), count("b")
         ends_a, ends_b = np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b])
-        self.cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        self.group_a, self.group_b = np.searchsorted(self.cuts, ends_a), np.searchsorted(self.cuts, ends_b)
-        self.link_a, self.link_b = overlaps(ends_a, ends_b, self.cuts)
+        self.last_a, self.last_b = ends_in(ends_a, ends_b), ends_in(ends_b, ends_a)
+        self.group_a, self.group_b = (np.cumsum(last) - last for last in (self.last_a, self.last_b))
+        self.groups = int(self.last_a.sum())
+        self.link_a, self.link_b = overlaps(ends_a, ends_b, ends_a[self.last_a])
+        self.names_b = len(sizes[1])
         self.text_of_a = np.repeat(np.arange(batch.num_rows), self.n_a)
         self.rows = batch.num_rows
 
     def pairs(self) -> np.ndarray:
         """The two ids of each link as one number."""
-        return self.a[self.link_a] << 32 | self.b[self.link_b]
+        return self.a[self.link_a] * self.names_b + self.b[self.link_b]
 
     def per_text(self, owner: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owner, values, self.rows).astype(np.int64)
 
     def written_groups(self, names: list[str], first_b: int) -> list[str]:
         """Each text's groups as ``a1,a2|b1;...``, from ``names`` of ids with each separator."""
-        groups = len(self.cuts)
-        upto_a, upto_b = np.searchsorted(self.group_a, np.arange(groups + 1)), np.searchsorted(self.group_b, np.arange(groups + 1))
+        upto_a, upto_b = (np.r_[0, np.flatnonzero(last) + 1] for last in (self.last_a, self.last_b))
         order = np.empty(len(self.a) + len(self.b), np.int64)
-        last_a, last_b = np.zeros(len(self.a), bool), np.zeros(len(self.b), bool)
-        last_a[upto_a[1:] - 1] = last_b[upto_b[1:] - 1] = True
-        order[np.arange(len(self.a)) + upto_b[self.group_a]] = 2 * self.a + last_a
-        order[np.arange(len(self.b)) + upto_a[self.group_b + 1]] = 2 * (self.b + first_b) + last_b
+        order[np.arange(len(self.a)) + upto_b[self.group_a]] = 2 * self.a + self.last_a
+        order[np.arange(len(self.b)) + upto_a[self.group_b + 1]] = 2 * (self.b + first_b) + self.last_b
         ends = np.cumsum(self.n_a + self.n_b)
         return ["".join([names[i] for i in order[a:b].tolist()])[:-1] for a, b in zip(np.r_[0, ends[:-1]], ends, strict=True)]
 
@@ -163,9 +174,9 @@ def linked_pairs(tokens: DataFrame, sizes, flush: int = 4_000_000) -> DataFrame:
         for batch, _, _ in portions(batches, "a", 2_000_000):
             found = Aligned(batch, sizes.value)
             pairs, text = found.pairs(), found.text_of_a[found.link_a]
-            order = np.lexsort((pairs, text))
-            pairs, text = pairs[order], text[order]
-            pairs = np.sort(pairs[np.r_[True, (pairs[1:] != pairs[:-1]) | (text[1:] != text[:-1])][: len(pairs)]])
+            every = len(sizes.value[0]) * len(sizes.value[1])
+            once = np.sort(text * every + pairs)
+            pairs = np.sort(once[np.r_[True, once[1:] != once[:-1]][: len(once)]] % every)
             first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)])
             keys.append(pairs[first])
             counts.append(np.diff(np.r_[first, len(pairs)]))
@@ -179,7 +190,8 @@ def linked_pairs(tokens: DataFrame, sizes, flush: int = 4_000_000) -> DataFrame:
         yield record(*merged(keys, counts))
 
     counted = tokens.select("a", "b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    top = F.max("n").over(Window.partitionBy(F.shiftright("pair", 32)))
+    names_b = len(sizes.value[1])
+    top = F.max("n").over(Window.partitionBy(F.floor(F.col("pair") / names_b)))
     return stored(counted.withColumn("best", F.col("n") == top), "pairs")
 
 
@@ -240,11 +252,11 @@ def align_tokens(docs: DataFrame, bpe_file: str, piece_file: str, common: int =
             groups = found.written_groups(names, first_b)
             columns = {
                 "doc_id": batch["doc_id"], "row": batch["row"], "n_a": found.n_a, "n_b": found.n_b,
-                "n_groups": found.per_text(found.text_of_a[np.flatnonzero(np.diff(found.group_a, append=-1))]),
+                "n_groups": found.per_text(found.text_of_a[found.last_a]),
                 "n_links": found.per_text(text), "known_best": found.per_text(text[hit], best[at[hit]]),
                 "known_sum": found.per_text(text[hit], counts[at[hit]]),
                 "groups_sha256": [sha256(g.encode()).hexdigest() if g else "" for g in groups],
-                "n_shared": found.per_text(found.text_of_a, shared_groups(found.group_a, found.group_b, len(found.cuts))),
+                "n_shared": found.per_text(found.text_of_a, shared_groups(found.group_a, found.group_b, found.groups)),
                 "rest": pa.array(rest, pa.list_(pa.int64())),
             }
             yield pa.record_batch([pa.array(c) if not isinstance(c, pa.Array) else c for c in columns.values()], list(columns))

@@ -38,7 +38,7 @@ def product(left: Rows, right: Rows) -> Rows:
         row, column = row[order], column[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (column[1:] != column[:-1])
-    return Rows(np.searchsorted(row[new], np.arange(len(left.starts))), column[new])
+    return Rows(np.r_[0, np.cumsum(np.bincount(row[new], minlength=len(left.starts) - 1))], column[new])
 
 
 def covering(ends: np.ndarray) -> Rows:
@@ -74,5 +74,5 @@ def shared_groups(group_a: np.ndarray, group_b: np.ndarray, groups: int) -> np.n
     That is the product of the two group-incidence matrices. Only its sizes are
     worked out: a group of many tokens has all pairs of them.
     """
-    members = Rows(np.searchsorted(group_b, np.arange(groups + 1)), np.arange(len(group_b)))
+    members = Rows(np.r_[0, np.cumsum(np.bincount(group_b, minlength=groups))], np.arange(len(group_b)))
     return product_sizes(Rows(np.arange(len(group_a) + 1), group_a), members)
