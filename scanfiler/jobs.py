@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanfiler.functions import paths as P
-from scanfiler.operators import audit, documents, events, inventory, ledger, naming, orientation, readiness, sampling
+from scanfiler.operators import audit, documents, events, inventory, ledger, naming, orientation, page_images, readiness, sampling
 from scanfiler.operators.documents import pdf_files, with_facts
 from scanfiler.plans import archive as filing
 from scanfiler.plans import samples
@@ -262,6 +262,16 @@ def resolve_orientation(spark: SparkSession, root: str) -> DataFrame:
     return orientation.resolve_orientation(Archive(spark, root).osd_trials)
 
 
+def detect_orientation_ocr(spark: SparkSession, root: str) -> DataFrame:
+    """The clockwise correction of every scanned page image, by a model of the pages already checked."""
+    return page_images.detect_orientation(Archive(spark, root).page_scans)
+
+
+def evaluate_orientation(spark: SparkSession, root: str) -> DataFrame:
+    """How far the orientation of page images can be trusted, on checked pages turned by known angles."""
+    return page_images.evaluate_orientation(Archive(spark, root).page_scans)
+
+
 def trial_acceptance(spark: SparkSession, root: str) -> DataFrame:
     """Detector acceptance per trial and DPI."""
     return orientation.trial_acceptance(Archive(spark, root).osd_trials)

@@ -73,6 +73,17 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("recorded_at", T.TimestampType()),
         ]
     ),
+    "page_scans": T.StructType(
+        [
+            T.StructField("page_id", T.LongType(), False),
+            T.StructField("path", T.StringType(), False),
+            T.StructField("page_no", T.IntegerType()),
+            T.StructField("width", T.IntegerType()),
+            T.StructField("height", T.IntegerType()),
+            T.StructField("pixels", T.BinaryType()),
+            T.StructField("checked_upright", T.BooleanType()),
+        ]
+    ),
 }
 
 
@@ -125,3 +136,7 @@ class Archive:
     @cached_property
     def done_ledger(self) -> DataFrame:
         return read_table(self.spark, self.root, "done_ledger")
+
+    @cached_property
+    def page_scans(self) -> DataFrame:
+        return read_table(self.spark, self.root, "page_scans")
