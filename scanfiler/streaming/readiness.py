@@ -3,9 +3,9 @@
 Each file keeps the size checks seen so far (at most the first 20 polls
 count, so the state is small) and re-decides its status whenever new checks
 arrive, whatever their order. A decision is final once every poll up to it
-has been seen, and then the file's state ends. A final decision depends only
-on polls that were all present, so a later repeat of some of them can only
-repeat it; the result keeps each file's first final decision.
+has been seen. The file's checks are dropped then; a mark that it was decided
+stays for a while, so that checks still on their way open no new state. The
+mark, and the checks of a file that nobody checks any more, expire.
 """
 
 from __future__ import annotations
@@ -20,7 +20,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from scanfiler.operators.readiness import MAX_POLLS, STABLE_CHECKS
 
 OUTPUT = "path string, status string, ready_poll int, size bigint, decided boolean"
-STATE = "checks array<struct<poll_no:int, polled_at:long, size:long, readable:boolean>>"
+STATE = "checks array<struct<poll_no:int, polled_at:long, size:long, readable:boolean>>, decided boolean"
+
+# How long a decided file is remembered, and how long one may go without a check before it is given up.
+REMEMBER_MS = 24 * 3600 * 1000
+GIVE_UP_MS = 90 * REMEMBER_MS
 
 
 def decide(checks: list[tuple], max_polls: int = MAX_POLLS) -> tuple[str, int | None, int | None, bool]:
@@ -39,26 +43,40 @@ def decide(checks: list[tuple], max_polls: int = MAX_POLLS) -> tuple[str, int |
     return "pending", None, None, False
 
 
+def checks_of(frame: pd.DataFrame) -> list[tuple]:
+    """The size checks in a frame as ``(poll_no, polled_at, size, readable)``."""
+    return [
+        (int(row.poll_no), int(row.polled_at), None if pd.isna(row.size) else int(row.size), bool(row.readable))
+        for row in frame[["poll_no", "polled_at", "size", "readable"]].itertuples(index=False)
+    ]
+
+
+def follow(state: GroupState, new: list[tuple], max_polls: int) -> tuple[str, int | None, int | None, bool] | None:
+    """Add checks to a file's state and decide anew; None if it was decided before."""
+    checks, decided = state.get if state.exists else ([], False)
+    if decided:
+        state.update(([], True))
+        state.setTimeoutDuration(REMEMBER_MS)
+        return None
+    checks = sorted({*map(tuple, checks or []), *new}, key=lambda c: (c[0], c[1]))
+    found = decide(checks, max_polls)
+    state.update(([], True) if found[3] else (checks, False))
+    state.setTimeoutDuration(REMEMBER_MS if found[3] else GIVE_UP_MS)
+    return found
+
+
 def _track(max_polls: int):
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        path = key[0]
-        checks: list[tuple] = []
-        if state.exists:
-            (stored,) = state.get
-            checks = [tuple(c) for c in stored or []]
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                size = None if pd.isna(row.size) else int(row.size)
-                checks.append((int(row.poll_no), int(row.polled_at), size, bool(row.readable)))
-        checks = sorted(set(checks), key=lambda c: (c[0], c[1]))
-        status, poll, size, final = decide(checks, max_polls)
-        if final:
+        if state.hasTimedOut:
             state.remove()
-        else:
-            state.update((checks,))
+            return
+        found = follow(state, [check for frame in frames for check in checks_of(frame)], max_polls)
+        if found is None:
+            return
+        status, poll, size, final = found
         yield pd.DataFrame(
             {
-                "path": [path],
+                "path": [key[0]],
                 "status": [status],
                 "ready_poll": pd.array([poll], dtype="Int32"),
                 "size": pd.array([size], dtype="Int64"),
@@ -79,7 +97,7 @@ def ready_files_stream(polls: DataFrame, max_polls: int = MAX_POLLS) -> DataFram
         F.coalesce("readable", F.lit(False)).alias("readable"),
     )
     return rows.groupBy("path").applyInPandasWithState(
-        _track(max_polls), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
+        _track(max_polls), OUTPUT, STATE, "update", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 

@@ -12,10 +12,15 @@ schema and a cap on files per micro-batch:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfiler.sources.tables import FILES, SCHEMAS
+from scanfiler.session import ship_package
+from scanfiler.sources.tables import FILES, SCHEMAS, table_path
+
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # Files are taken however old their modification time is.
 MAX_FILE_AGE = "36500d"
@@ -58,16 +63,33 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
     )
 
 
-def run_to_end(writer, timeout_s: float | None = None) -> None:
-    """Process everything available now, then stop (``trigger(availableNow=True)``)."""
-    from pyspark.sql import SparkSession
+def archive_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """A table of an archive folder as a stream.
 
-    from scanfiler.session import ship_package
+    A table can be one file or a folder of them. Streams read a single file only
+    by a pattern, so the last letter of its name is given as one.
+    """
+    return table_stream(spark, re.sub(r"(.)\Z", r"[\1]", table_path(root, name)), name, max_files_per_trigger)
+
+
+def run_to_end(writer, timeout_s: float | None = None) -> None:
+    """Process everything available now, then stop (``trigger(availableNow=True)``).
 
+    State that expires by the clock asks for one more batch for ever, so batches
+    without data are switched off while the stream starts; what has expired goes
+    with the next data.
+    """
     active = SparkSession.getActiveSession()
-    if active is not None:
+    if active is None:
+        query = writer.trigger(availableNow=True).start()
+    else:
         ship_package(active)
-    query = writer.trigger(availableNow=True).start()
+        before = active.conf.get(EMPTY_BATCHES)
+        active.conf.set(EMPTY_BATCHES, "false")
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            active.conf.set(EMPTY_BATCHES, before)
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()

@@ -6,6 +6,7 @@ import pytest
 
 from scanfiler import jobs
 from scanfiler.reference_sql import load_all
+from scanfiler.streaming import jobs as stream_jobs
 from tests.helpers import duckdb_connection, rows_of_duckdb, rows_of_spark
 
 SQL = load_all()
@@ -20,7 +21,8 @@ def archive(request, data_root):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, archive, name):
     folder, con = archive
-    df = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = job(spark, folder)
     expected = rows_of_duckdb(con, SQL[name])
     got = rows_of_spark(df)
     assert len(got) == len(expected)
