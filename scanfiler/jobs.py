@@ -15,9 +15,10 @@ from scanfiler.functions import paths as P
 from scanfiler.operators import audit, documents, events, inventory, ledger, naming, orientation, page_images, readiness, sampling
 from scanfiler.operators.documents import pdf_files, with_facts
 from scanfiler.plans import archive as filing
-from scanfiler.plans import samples
+from scanfiler.plans import renames, repairs, samples
 from scanfiler.sources import errors as error_log
 from scanfiler.sources.tables import Archive
+from scanfiler.sources.trees import read_tree
 
 # Seed of the sampling jobs when none is given.
 DEFAULT_SEED = 42
@@ -111,6 +112,13 @@ def plan_renames(spark: SparkSession, root: str) -> DataFrame:
     return naming.plan_renames(inventory.list_entries(Archive(spark, root)))
 
 
+def apply_renames(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the inbox tree under its clean names to ``out_root`` and list every entry of it with its old path."""
+    target = _folder(spark, out_root, "renamed-inbox")
+    renames.apply_renames(Archive(spark, root), target)
+    return renames.tree_entries(spark, target)
+
+
 # ----------------------------------------------------------------- files and documents
 
 
@@ -517,12 +525,29 @@ def document_outcomes(spark: SparkSession, root: str, run: filing.ArchiveRun | N
     return filing.document_outcomes(a.inbox_files, a.done_ledger, plan)
 
 
+def document_outcomes_by_customer(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:
+    """File the archive and count done, partial and failed documents per customer folder."""
+    return filing.outcomes_by_customer(document_outcomes(spark, root, run))
+
+
+def refile_missing_pages(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:
+    """File lost pages of recorded documents again, without filing whole documents twice."""
+    a = Archive(spark, root)
+    run = run or filing.run_under(_folder(spark, None, "refile-missing-pages"))
+    return repairs.refile_missing_pages(spark, a.inbox_files, a.done_ledger, a.osd_trials, a.filed_files, run)
+
+
+def restore_documents(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild whole documents from the filed pages, write them below ``out_root`` and return them."""
+    restored = repairs.restore_documents(Archive(spark, root).filed_files).checkpoint()
+    repairs.write_documents(restored, _folder(spark, out_root, "restored-documents"))
+    return restored
+
+
 def write_pages(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:
     """File the pages into a new filed tree and read the written files back."""
-    from scanfiler.sources.pagefiles import read_files
-
     _, run, plan = _file(spark, root, run, False, "write-pages")
-    written = read_files(spark, run.filed_root)
+    written = read_tree(spark, run.filed_root)
     facts = written.select("path", documents.first_page_facts("content").alias("f")).select("path", "f.*")
     sources = plan.filter(F.col("outcome") == filing.FILED).select(
         F.when(F.col("out_dir") == "", F.col("out_name"))

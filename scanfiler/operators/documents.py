@@ -126,7 +126,7 @@ def page_rows(facts: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- page bytes
 
 
-def _salvaged(page: pdf.Page) -> bytes | None:
+def salvaged(page: pdf.Page) -> bytes | None:
     """What can be read of a damaged page, or None."""
     try:
         return pdf.write_pages([(page, None)], salvage=True)
@@ -182,7 +182,7 @@ def _split_batches(
                 try:
                     body, error = pdf.write_pages([(page, None)]), None
                 except Exception as exc:  # a page that cannot be copied becomes a row with an error
-                    body, error = _salvaged(page) if salvage else None, f"{type(exc).__name__}: {exc}"
+                    body, error = salvaged(page) if salvage else None, f"{type(exc).__name__}: {exc}"
                 out["path"].append(path)
                 out["page_no"].append(i)
                 out["page_count"].append(len(pages))

@@ -378,15 +378,3 @@ def plan_renames(entries: DataFrame) -> DataFrame:
         F.concat(F.coalesce("_parent_new", "parent"), F.lit("/"), "new_name")
     )
     return with_parent.select(F.col("path").alias("old_path"), new_path.alias("new_path"), "kind", "status")
-
-
-def apply_renames(table: DataFrame, plan: DataFrame, kind: str) -> DataFrame:
-    """``table`` with each ``path`` as the rename plan leaves it; other columns stay.
-
-    ``kind`` tells whether the paths are files (``file``) or folders (``dir``).
-    Paths that the plan does not list stay as they are.
-    """
-    moves = plan.filter((F.col("kind") == kind) & (F.col("old_path") != F.col("new_path")))
-    moves = moves.select(F.col("old_path").alias("path"), F.col("new_path").alias("_new_path")).dropDuplicates(["path"])
-    moved = table.join(moves, "path", "left").withColumn("path", F.coalesce("_new_path", "path"))
-    return moved.select(*table.columns)

@@ -16,20 +16,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfiler.operators.documents import check_pages, pdf_files, split_pages, turn_page, with_facts
+from scanfiler.functions import paths as P
+from scanfiler.operators.documents import check_pages, pdf_files, with_facts
 from scanfiler.operators.ledger import ledger_paths
 from scanfiler.operators.naming import filed_names, output_dir, page_name, page_name_prefix, resolve_collisions
 from scanfiler.operators.orientation import resolve_orientation
+from scanfiler.plans.pages import FAILED, FILED, PLAN_COLUMNS, carry_out
 from scanfiler.session import materialize
 from scanfiler.sources import errors as error_log
 from scanfiler.sources.folders import complete_batches, exists, is_complete
 from scanfiler.sources.ledger import Ledger
 from scanfiler.sources.pagefiles import write_files
 
-FILED = "filed"
-FAILED = "failed"
-
-PLAN_COLUMNS = ["path", "page_no", "out_dir", "out_name", "angle", "rotation", "outcome"]
 
 
 def candidates(inbox_files: DataFrame, ledger: DataFrame | None) -> DataFrame:
@@ -117,6 +115,7 @@ class ArchiveRun:
     plans_root: str
     errors_root: str
     pages_root: str
+    names_root: str
 
 
 def run_under(base: str) -> ArchiveRun:
@@ -129,30 +128,37 @@ def run_under(base: str) -> ArchiveRun:
         plans_root=f"{base}/plans",
         errors_root=f"{base}/errors",
         pages_root=f"{base}/pages",
+        names_root=f"{base}/names",
     )
 
 
-PAGE_TABLE = "out_name string, path string, page_no int, rotation int, outcome string, error string, content binary, out_dir string"
+# Names given out are stored on so many shelves, by their folder.
+SHELVES = 1024
+
 
-# The longest file or folder name that common file systems take, in bytes.
-MAX_NAME = 255
+def shelf(out_dir: str = "out_dir") -> F.Column:
+    return F.pmod(F.xxhash64(out_dir), F.lit(SHELVES)).cast("int")
 
 
-def read_page_table(spark: SparkSession, table: str) -> DataFrame:
-    """Pages of a run's page table, filed (turned) and failed (as they were); ``out_dir`` is '' at the root."""
-    pages = spark.read.schema(PAGE_TABLE).parquet(table)
-    return pages.withColumn("out_dir", F.coalesce("out_dir", F.lit("")))
+def _store_names(plan: DataFrame, run: ArchiveRun, batch_id: int) -> None:
+    """Keep the names that a batch gives out; repeating it replaces them."""
+    names = plan.filter(F.col("outcome") == FILED).select("out_dir", F.col("out_name").alias("name"), shelf().alias("shelf"), F.lit(batch_id).alias("batch_id"))
+    names = names.repartition("shelf")
+    names.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shelf", "batch_id").parquet(run.names_root)
 
 
-def _earlier_names(spark: SparkSession, run: ArchiveRun, batch_id: int) -> DataFrame:
-    """``out_dir, name`` of the pages this run filed in batches other than ``batch_id``."""
-    schema = "out_dir string, out_name string, outcome string, batch_id long"
-    if not exists(spark, run.plans_root):
+def names_given(spark: SparkSession, run: ArchiveRun, documents: DataFrame, batch_id: int) -> DataFrame:
+    """``out_dir, name`` given out by other batches of the run on the shelves that the ``documents`` go to.
+
+    Only these shelves are listed and read, however much was filed before. There
+    are at most ``SHELVES`` numbers to collect.
+    """
+    wanted = sorted(r["shelf"] for r in documents.select(output_dir().alias("out_dir")).select(shelf().alias("shelf")).distinct().collect())
+    folders = [f"{run.names_root}/shelf={n}" for n in wanted if exists(spark, f"{run.names_root}/shelf={n}")]
+    if not folders:
         return spark.createDataFrame([], "out_dir string, name string")
-    plans = spark.read.schema(schema).parquet(run.plans_root)
-    return plans.filter((F.col("batch_id") != batch_id) & (F.col("outcome") == FILED)).select(
-        "out_dir", F.col("out_name").alias("name")
-    )
+    names = spark.read.schema("out_dir string, name string, batch_id long").option("basePath", run.names_root).parquet(*folders)
+    return names.filter(F.col("batch_id") != batch_id).select("out_dir", "name")
 
 
 def _stored_plan(spark: SparkSession, run: ArchiveRun, batch_id: int) -> DataFrame | None:
@@ -185,10 +191,8 @@ def file_archive(
     """File every unrecorded inbox PDF; return the batch id and its stored plan.
 
     In order: one pass over the candidates' bytes finds their pages (and the
-    files that do not open); the plan is stored; each planned page is split
-    and turned once into the run's page table, partitioned by ``out_dir``;
-    filed and quarantined files are written from that table, never over an
-    existing file; ``ok`` and ``partial`` documents are recorded in the
+    files that do not open); the plan is stored and carried out
+    (:func:`carry_out`); ``ok`` and ``partial`` documents are recorded in the
     ledger; and open and page errors are appended to the error log.
 
     ``base_ledger`` holds ledger rows recorded elsewhere (it is ignored, like
@@ -209,9 +213,7 @@ def file_archive(
     plan = _stored_plan(spark, run, batch_id)
     unopened = None
     if plan is None:
-        # Names this run gave out in earlier batches are read from their stored
-        # plans, not by listing the filed tree, which grows with every batch.
-        occupied = filed_names(filed_files).unionByName(_earlier_names(spark, run, batch_id))
+        occupied = filed_names(filed_files).unionByName(names_given(spark, run, todo, batch_id))
         checked = materialize(check_pages(todo, report_unopened=True))
         # Only this batch's trials are summed up, however many the archive has.
         own_trials = trials.join(checked.select("path").distinct(), "path", "left_semi")
@@ -222,31 +224,8 @@ def file_archive(
             raise RuntimeError(f"the plan of batch {batch_id} does not have every page; nothing was filed")
         unopened = checked.filter(F.col("page_no").isNull()).select("path", F.col("error").alias("status"))
 
-    docs = pdf_files(inbox_files).join(plan.select("path").distinct(), "path", "left_semi").select("path", "content")
-    pages = split_pages(docs, salvage=True).select("path", "page_no", "content", "error").join(plan, ["path", "page_no"])
-    turns = (F.col("outcome") == FILED) & (F.col("angle") != 0)
-    pages = pages.withColumn("turned", F.when(turns, turn_page("content", F.col("rotation"))))
-    too_long = (F.octet_length("out_name") > MAX_NAME) | (F.octet_length("out_dir") > MAX_NAME)
-    problem = F.coalesce(
-        "error",
-        F.when(turns & F.col("turned").isNull(), F.lit("the page could not be turned")),
-        F.when(too_long, F.lit(f"the file name is longer than {MAX_NAME} bytes")),
-        F.when(F.col("outcome") == FAILED, F.lit("the page could not be copied when it was planned")),
-    )
-    # Every page is split (and turned) once, into a table partitioned by folder;
-    # the filed pages and the quarantined ones are then written from that table.
-    table = f"{run.pages_root.rstrip('/')}/batch_id={batch_id}"
-    # A page with a problem stays there as it was, even if its name is no file name.
-    pages.select(
-        "out_name", "path", "page_no", "rotation", F.when(problem.isNull(), FILED).otherwise(FAILED).alias("outcome"),
-        problem.alias("error"), F.coalesce("turned", "content").alias("content"), "out_dir",
-    ).write.mode("overwrite").partitionBy("out_dir").parquet(table)
-    stored = read_page_table(spark, table)
-    writable = stored.filter(F.col("content").isNotNull() & ~too_long)
-    write_files(writable.filter(F.col("outcome") == FILED), run.filed_root)
-    write_files(writable.filter(F.col("outcome") == FAILED), run.quarantine_root)
-    happened = stored.select("path", "page_no", F.col("outcome").alias("happened"), "error")
-    plan = plan.join(happened, ["path", "page_no"], "left").withColumn("outcome", F.coalesce("happened", F.lit(FAILED)))
+    _store_names(plan, run, batch_id)
+    plan = carry_out(spark, inbox_files, plan, run, batch_id)
 
     outcomes = document_outcomes(inbox_files, None if reset else known, plan)
     finished = outcomes.filter(F.col("status") != "failed").select(
@@ -254,16 +233,16 @@ def file_archive(
     )
     if not is_complete(spark, f"{run.ledger_root}/batch_id={batch_id}"):
         ledger.append(finished, batch_id)
-    page_problems = plan.filter(F.col("outcome") == FAILED).select(
-        "path",
-        "page_no",
-        F.lit(None).cast("int").alias("trial"),
-        F.lit("file").alias("stage"),
-        F.lit("error").alias("level"),
-        F.coalesce("error", F.lit("the page is missing from its document")).alias("message"),
-    )
     if unopened is None:  # a replayed batch, whose plan was stored by an earlier attempt
         unopened = with_facts(todo, pages=False).filter(~F.col("opens")).select("path", "status")
     opening = error_log.open_errors(unopened.withColumn("opens", F.lit(False)))
-    error_log.append_errors(opening.unionByName(page_problems), run.errors_root)
+    error_log.append_errors(opening.unionByName(error_log.page_errors(plan)), run.errors_root)
     return batch_id, plan.select(*PLAN_COLUMNS)
+
+
+def outcomes_by_customer(outcomes: DataFrame) -> DataFrame:
+    """Documents per customer folder and how they ended; null stands for those at the root."""
+    counts = [F.count_if(F.col("status") == status).alias(status) for status in ("done", "partial", "failed")]
+    return outcomes.groupBy(P.top_folder("path").alias("customer")).agg(
+        F.count("*").alias("documents"), *counts, F.sum("failed").cast("bigint").alias("failed_pages")
+    )

@@ -24,6 +24,9 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 FORMAT = "pagefiles"
 
+# How the names of half-written files start.
+TEMPORARY = ".writing-"
+
 
 @dataclass
 class WriteCounts(WriterCommitMessage):
@@ -31,7 +34,8 @@ class WriteCounts(WriterCommitMessage):
     skipped: int
 
 
-def _filesystem(root: str):
+def filesystem_of(root: str):
+    """The pyarrow filesystem of a path or URI, and the path in it."""
     import re
 
     from pyarrow import fs
@@ -55,7 +59,7 @@ class PageFilesWriter(DataSourceWriter):
     def write(self, rows):
         from pyarrow import fs as pafs
 
-        filesystem, base = _filesystem(self.root)
+        filesystem, base = filesystem_of(self.root)
         written = skipped = 0
         made: set[str] = set()
         for row in rows:
@@ -67,7 +71,7 @@ class PageFilesWriter(DataSourceWriter):
             if filesystem.get_file_info(target).type != pafs.FileType.NotFound:
                 skipped += 1
                 continue
-            temp = f"{folder}/.writing-{uuid.uuid4().hex}"
+            temp = f"{folder}/{TEMPORARY}{uuid.uuid4().hex}"
             with filesystem.open_output_stream(temp) as out:
                 out.write(row.content)
             if filesystem.get_file_info(target).type != pafs.FileType.NotFound:
@@ -108,26 +112,3 @@ def write_files(df, root: str) -> None:
     if active is not None and active is not df.sparkSession:
         register(active)
     df.select("out_dir", "out_name", "content").write.format(FORMAT).option("root", root).mode("append").save()
-
-
-def read_files(spark: SparkSession, root: str):
-    """Files under ``root`` as ``path`` (relative, ``/``-separated), ``length`` and ``content``.
-
-    Uses Spark's ``binaryFile`` source, which skips names starting with ``_``
-    or ``.``; the names this library writes never start so.
-    """
-    import re
-
-    from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
-
-    try:
-        df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], "path string, length bigint, content binary")
-    prefix = re.sub(r"^file:(//)?", "", root).rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    rel = F.when(rel.startswith(prefix), F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)
-    return df.select(rel.alias("path"), "length", "content")

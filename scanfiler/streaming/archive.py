@@ -10,10 +10,10 @@ batch and count as occupied and finished for later ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scanfiler.plans import archive as filing
-from scanfiler.sources.folders import complete_batches, is_complete
+from scanfiler.plans.pages import filed_pages
+from scanfiler.sources.folders import is_complete
 from scanfiler.sources.ledger import Ledger
 from scanfiler.sources.pagefiles import register
 from scanfiler.streaming.sources import run_to_end
@@ -28,7 +28,7 @@ def run_stream_archive(
     run: filing.ArchiveRun,
     checkpoint: str,
 ) -> DataFrame:
-    """Run the filing stream over everything available; return every stored plan row."""
+    """Run the filing stream over everything available; return what happened to every page."""
     first_batch = Ledger(spark, run.ledger_root).next_batch_id(base_ledger.select("batch_id"))
     first_batch = _fixed_first_batch(spark, checkpoint, first_batch)
 
@@ -43,7 +43,7 @@ def run_stream_archive(
         )
 
     run_to_end(files.writeStream.foreachBatch(file_batch).option("checkpointLocation", checkpoint))
-    return stored_plans(spark, run)
+    return filed_pages(spark, run)
 
 
 def _fixed_first_batch(spark: SparkSession, checkpoint: str, proposed: int) -> int:
@@ -53,10 +53,3 @@ def _fixed_first_batch(spark: SparkSession, checkpoint: str, proposed: int) -> i
         return int(spark.read.parquet(marker).first()[0])
     spark.createDataFrame([(proposed,)], "first_batch long").write.mode("overwrite").parquet(marker)
     return proposed
-
-
-def stored_plans(spark: SparkSession, run: filing.ArchiveRun) -> DataFrame:
-    if not complete_batches(spark, run.plans_root):
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in filing.PLAN_COLUMNS))
-    plans = spark.read.parquet(run.plans_root)
-    return plans.select(*filing.PLAN_COLUMNS).withColumn("page_no", F.col("page_no").cast("int"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from scanfiler.functions import pdf
 from scanfiler.plans import archive as filing
 from scanfiler.sources.ledger import Ledger
-from scanfiler.sources.pagefiles import read_files
+from scanfiler.plans.pages import filed_pages, read_page_table
 from scanfiler.sources.tables import Archive
+from scanfiler.sources.trees import list_tree, read_tree
 
 
 def _run(base):
@@ -23,9 +24,9 @@ def test_file_archive_writes_every_planned_page_once(spark, small):
     batch, plan = filing.file_archive(spark, a.inbox_files, a.osd_trials, a.filed_files, run, base_ledger=a.done_ledger)
     plan_rows = plan.collect()
     expected = filing.process_archive(a.inbox_files, a.done_ledger, a.osd_trials, a.filed_files).collect()
-    assert sorted(map(tuple, plan_rows)) == sorted(map(tuple, expected))
+    assert sorted(tuple(r)[:7] for r in plan_rows) == sorted(map(tuple, expected))
 
-    written = {r.path: r.content for r in read_files(spark, run.filed_root).collect()}
+    written = {r.path: r.content for r in read_tree(spark, run.filed_root).collect()}
     filed = [r for r in plan_rows if r.outcome == "filed"]
     assert len(written) == len(filed)
     for r in filed:
@@ -34,7 +35,7 @@ def test_file_archive_writes_every_planned_page_once(spark, small):
         assert d["declared_pages"] == 1 and d["rotations"] == [r.rotation]
 
     # The page table holds the same pages, partitioned by folder.
-    table = filing.read_page_table(spark, f"{run.pages_root}/batch_id={batch}").filter(F.col("outcome") == "filed")
+    table = read_page_table(spark, f"{run.pages_root}/batch_id={batch}").filter(F.col("outcome") == "filed")
     assert sorted((r.out_dir, r.out_name) for r in table.select("out_dir", "out_name").collect()) == sorted(
         (r.out_dir, r.out_name) for r in filed
     )
@@ -47,7 +48,7 @@ def test_file_archive_writes_every_planned_page_once(spark, small):
     # A second run finds nothing new to file and writes nothing.
     batch2, plan2 = filing.file_archive(spark, a.inbox_files, a.osd_trials, a.filed_files, run, base_ledger=a.done_ledger)
     assert batch2 == batch + 1 and plan2.count() == 0
-    assert read_files(spark, run.filed_root).count() == len(filed)
+    assert read_tree(spark, run.filed_root).count() == len(filed)
 
 
 def test_stopped_run_reuses_its_stored_plan(spark, small):
@@ -61,7 +62,7 @@ def test_stopped_run_reuses_its_stored_plan(spark, small):
     stored = sorted(map(tuple, spark.read.parquet(f"{run.plans_root}/batch_id={batch}").collect()))
     batch2, plan2 = filing.file_archive(spark, a.inbox_files, a.osd_trials, a.filed_files, run, base_ledger=a.done_ledger)
     assert batch2 == batch
-    assert sorted(map(tuple, plan2.collect())) == stored
+    assert sorted(tuple(r)[:7] for r in plan2.collect()) == stored
 
 
 def test_error_log_names_each_candidate_that_does_not_open(spark, medium):
@@ -108,7 +109,7 @@ def test_each_page_is_filed_once_over_idle_runs_and_new_arrivals(spark):
     batches += [_file(spark, run, documents), _file(spark, run, documents)]
     assert [batch for batch, _ in batches] == [0, 1, 2, 3]
     assert [plan.count() for _, plan in batches] == [2, 0, 1, 0]
-    assert read_files(spark, run.filed_root).count() == 3
+    assert read_tree(spark, run.filed_root).count() == 3
     assert sorted(r.path for r in Ledger(spark, run.ledger_root).read().collect()) == ["anna/a.pdf", "anna/b.pdf"]
 
 
@@ -118,10 +119,10 @@ def test_a_damaged_page_and_a_long_name_are_set_aside(spark):
     run = _run(tempfile.mkdtemp(prefix="filing-"))
     batch, plan = _file(spark, run, {"anna/a.pdf": _pdf(b"1", None), f"anna/{'n' * 250}.pdf": _pdf(b"3")})
     assert sorted((len(r.path), r.page_no, r.outcome) for r in plan.collect()) == [(10, 1, "filed"), (10, 2, "failed"), (259, 1, "failed")]
-    assert read_files(spark, run.filed_root).count() == 1
-    assert read_files(spark, run.quarantine_root).count() == 1
+    assert read_tree(spark, run.filed_root).count() == 1
+    assert read_tree(spark, run.quarantine_root).count() == 1
     assert {r.status for r in Ledger(spark, run.ledger_root).read().collect()} == {"partial"}
-    table = filing.read_page_table(spark, f"{run.pages_root}/batch_id={batch}")
+    table = read_page_table(spark, f"{run.pages_root}/batch_id={batch}")
     assert table.filter("content IS NULL").count() == 0
     messages = [r.message for r in error_log.read_errors(spark, run.errors_root).collect()]
     assert len(messages) == 2 and any("not at its offset" in m for m in messages) and any("longer than 255" in m for m in messages)
@@ -130,3 +131,50 @@ def test_a_damaged_page_and_a_long_name_are_set_aside(spark):
 def test_one_malformed_document_does_not_stop_a_job():
     huge = _pdf(b"1").replace(b"/Count 1>>", b"/Count 3000000000>>")
     assert pdf.describe(huge)["status"] == pdf.UNREADABLE
+
+
+def test_failed_pages_keep_their_rotation_and_hidden_folders_are_read_back(spark, tmp_path):
+    """A page with a name that is too long, one customer whose folder looks hidden, and a correction for both."""
+    from scanfiler import jobs
+    from scanfiler.sources.tables import SCHEMAS
+    from scanfiler.streaming.jobs import stream_archive
+
+    long_name = f".git/{'n' * 250}.pdf"
+    files = [(path, None, len(body), body) for path, body in ((long_name, _pdf(b"1")), (".git/x.pdf", _pdf(b"2")))]
+    trials = [(path, 1, 1, 200, "ok", 90, 5.0, None, None) for path in (long_name, ".git/x.pdf")]
+    rows = {"inbox_files": files, "osd_trials": trials, "filed_files": [], "done_ledger": []}
+    for name, table in rows.items():
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder, short = str(tmp_path), (".git/x.pdf", 1, "_git", "x_page_1.pdf", 90, 90, "filed")
+    for job in (jobs.process_archive, stream_archive):
+        filed, failed = sorted(map(tuple, job(spark, folder).collect()), key=lambda r: r[6], reverse=True)
+        assert filed == short and (failed[0], failed[4:]) == (long_name, (90, 0, "failed"))
+    assert [(r.path, r.rotation) for r in jobs.quarantine_pages(spark, folder).collect()] == [(long_name, 0)]
+    assert list(map(tuple, jobs.write_pages(spark, folder).collect())) == [("_git/x_page_1.pdf", 1, 90, ".git/x.pdf", 1)]
+    outcomes = {r.path: (r.status, r.failed, r.removable) for r in jobs.document_outcomes(spark, folder).collect()}
+    assert outcomes == {long_name: ("partial", 1, False), ".git/x.pdf": ("done", 0, True)}
+
+
+def test_listing_a_tree_leaves_nothing_out(spark, tmp_path):
+    for path, size in (("a/b/c.pdf", 3), ("_x/.y/d", 0), (".hidden", 2), ("a/e e.txt", 0)):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(b"x" * size)
+    (tmp_path / "empty").mkdir()
+    found = {(r.path, r.parent, r.name, r.kind, r.length) for r in list_tree(spark, str(tmp_path)).collect()}
+    expected = {("a/b/c.pdf", "a/b", "c.pdf", "file", 3), ("_x/.y/d", "_x/.y", "d", "file", 0), (".hidden", "", ".hidden", "file", 2), ("a/e e.txt", "a", "e e.txt", "file", 0)}
+    folders = (("a", "", "a"), ("a/b", "a", "b"), ("_x", "", "_x"), ("_x/.y", "_x", ".y"), ("empty", "", "empty"))
+    assert found == expected | {(*f, "dir", None) for f in folders}
+    assert {(r.path, r.content) for r in read_tree(spark, str(tmp_path)).collect()} == {("a/b/c.pdf", b"xxx"), ("_x/.y/d", b""), (".hidden", b"xx"), ("a/e e.txt", b"")}
+    assert list_tree(spark, str(tmp_path / "nowhere")).count() == 0
+
+
+def test_a_batch_reads_only_the_names_of_its_own_folders(spark):
+    run = _run(tempfile.mkdtemp(prefix="filing-"))
+    _file(spark, run, {f"customer {i}/a.pdf": _pdf(b"1") for i in range(20)})
+    documents = spark.createDataFrame([("customer 3/b.pdf",)], "path string")
+    names = filing.names_given(spark, run, documents, 1)
+    assert [tuple(r) for r in names.filter("out_dir = 'customer_3'").collect()] == [("customer_3", "a_page_1.pdf")]
+    assert len({os.path.dirname(os.path.dirname(f)) for f in names.inputFiles()}) == 1
+    _, plan = _file(spark, run, {"customer 3/A.pdf": _pdf(b"2")})
+    assert [r.out_name for r in plan.collect()] == ["a_page_1_1.pdf"]
+    assert filed_pages(spark, run).count() == 21

@@ -1,8 +1,14 @@
 """Rename plans in a folder that holds most of the tree, against one claim at a time."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from scanfiler.operators import naming
+from scanfiler.operators.inventory import folders_of, list_entries
+from scanfiler.plans import renames
+from scanfiler.sources.tables import Archive
 from tests import brute
 
 
@@ -55,16 +61,30 @@ def test_only_contested_chains_are_claimed_in_order(spark):
     assert sizes.agg(F.max("count")).first()[0] < 50
 
 
-def test_applying_a_plan_moves_files_with_their_folders(spark):
-    # A made-up tree; one of the files is not in the plan.
-    entries = [("My Scans", "", "My Scans", "dir"), ("My Scans/A b.pdf", "My Scans", "A b.pdf", "file"), ("My Scans/ok.pdf", "My Scans", "ok.pdf", "file")]
-    plan = naming.plan_renames(spark.createDataFrame(entries, "path string, parent string, name string, kind string"))
-    new = {(p, k): n for (p, k), (n, _) in brute.plan_renames(entries).items()}
-    files = spark.createDataFrame([(1, "My Scans/A b.pdf"), (2, "My Scans/ok.pdf"), (3, "Other/x y.pdf"), (4, None)], "length long, path string")
-    moved = naming.apply_renames(files, plan, "file")
-    assert moved.columns == files.columns
-    assert {r.length: r.path for r in moved.collect()} == {
-        1: new["My Scans/A b.pdf", "file"], 2: new["My Scans/ok.pdf", "file"], 3: "Other/x y.pdf", 4: None
-    }
-    folders = spark.createDataFrame([("My Scans",)], "path string")
-    assert [r.path for r in naming.apply_renames(folders, plan, "dir").collect()] == [new["My Scans", "dir"]]
+@pytest.mark.parametrize("part", ["sf0.001", "odd"])
+def test_applied_renames_move_everything_once(spark, data_root, tmp_path, part):
+    archive, root = Archive(spark, os.path.join(data_root, part)), str(tmp_path)
+    entries = list(map(tuple, list_entries(archive).select("path", "parent", "name", "kind").collect()))
+    expected = {(old, kind, new) for (old, kind), (new, _) in brute.plan_renames(entries).items()}
+    renames.apply_renames(archive, root)
+    tree = renames.tree_entries(spark, root).collect()
+    assert {(r.old_path, r.kind, r.path) for r in tree} == expected and len(tree) == len(entries)
+    assert all(r.path == (f"{r.parent}/{r.name}" if r.parent else r.name) for r in tree)
+    digest = lambda table, path: {(r[0], r[1], r[2]) for r in table.select(path, "modified", F.sha2("content", 256)).collect()}
+    assert digest(renames.read_version(spark, root, "files"), "old_path") == digest(archive.inbox_files, "path")
+    log = {(r.old_path, r.kind, r.new_path) for r in renames.read_version(spark, root, "log").collect()}
+    assert log == {(old, kind, new) for old, kind, new in expected if old != new}
+
+
+def test_a_stop_half_way_leaves_the_old_tree(spark, small, tmp_path, monkeypatch):
+    archive, root = Archive(spark, small), str(tmp_path)
+    renames.apply_renames(archive, root)
+    before = renames.tree_entries(spark, root).count()
+    monkeypatch.setattr(renames, "folders_of", lambda *_: folders_of(archive, "inbox").withColumn("modified", F.raise_error(F.lit("stopped")).cast("timestamp")))
+    with pytest.raises(Exception, match="stopped"):
+        renames.apply_renames(archive, root)
+    assert (tmp_path / "files" / "batch_id=1").exists()
+    assert renames.current_version(spark, root) == 0 and renames.tree_entries(spark, root).count() == before
+    monkeypatch.undo()
+    renames.apply_renames(archive, root)
+    assert renames.current_version(spark, root) == 1 and renames.tree_entries(spark, root).count() == before
