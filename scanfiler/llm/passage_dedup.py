@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfiler.llm.bloom import BITMAP_BITS, apart, repeated
+from scanfiler.llm.bloom import BITMAP_BITS, apart, cell, members, repeated, with_hit
 from scanfiler.llm.suffix_array import repeated_windows
 from scanfiler.llm.tables import document_key, slices, stored
 from scanfiler.session import ship_package
@@ -19,6 +19,9 @@ from scanfiler.session import ship_package
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 
+# Suffix arrays are dealt to so many tasks at most; each has one in memory at a time.
+MOST_TASKS = 20_000
+
 
 @lru_cache(maxsize=32)
 def powers(factor: int, bits: int) -> np.ndarray:
@@ -91,10 +94,11 @@ def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28,
 
     Windows are sent where their anchor belongs, so equal ones meet. A Bloom
     filter of anchors seen twice holds back all others. Equal segments are
-    counted, not compared; where one around an anchor occurs only once, each
-    different one there goes to one of many suffix arrays. An anchor with more text around it than
-    half a suffix array is cut again by longer grams, and at last by whole
-    windows, which no longer differ: so every task is bounded.
+    counted by a hash, not compared, and their texts stay where they are. Where
+    one around an anchor occurs only once, each different one there goes to one
+    of many suffix arrays. An anchor with more text around it than half a suffix
+    array is cut again by longer grams, and at last by whole windows, which no
+    longer differ: so every task is bounded.
     """
     spark = texts.sparkSession
 
@@ -118,15 +122,22 @@ def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28,
     whole = texts.select("key", F.lit(0).cast("long").alias("start"), "text")
     segments, spans = _segments(whole, width, width // 4, filter_bits, shared), None
     for longer in (width * 3 // 4, width, None):
-        segments = stored(segments.withColumn("name", F.xxhash64("text")), "segments")
-        variants = stored(segments.groupBy("anchor", "name").agg(F.count("*").alias("n"), F.first("text").alias("text")), "variants")
-        summed = F.count("*").alias("variants"), F.min("n").alias("rarest"), F.sum(F.octet_length("text")).alias("bytes")
+        named = segments.withColumns({"name": F.xxhash64("text"), "size": F.octet_length("text").cast("long"), "row": F.monotonically_increasing_id()})
+        segments = stored(named, "segments")
+        variants = stored(segments.groupBy("anchor", "name").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("size").alias("size")), "variants")
+        summed = F.count("*").alias("variants"), F.min("n").alias("rarest"), F.sum("size").alias("bytes")
         around = variants.groupBy("anchor").agg(*summed).where("variants > 1 AND rarest = 1")
         around = stored(around, "anchors")
         small = around.where(F.col("bytes") <= shard_bytes // 2) if longer else around
         shards = (small.agg(F.sum("bytes")).first()[0] or 0) // (shard_bytes // 2) + 1
-        compared = variants.join(small, "anchor").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(compare, "anchor long, name long, first long, last long")
-        equal = variants.where("n > 1").select("anchor", "name", F.lit(0).cast("long").alias("first"), F.octet_length("text").cast("long").alias("last"))
+        # One text of each variant is fetched, by a filter of their rows. Where it errs, another
+        # occurrence comes along, which repeats no more than what does occur again.
+        holders = members(variants.join(small, "anchor").select(cell(F.col("row"), 0).alias("cell")))
+        texts_here = with_hit(segments.select("anchor", "name", "text", "row"), holders, cell(F.col("row"), 0), "wanted").where("wanted")
+        dealt = texts_here.select("anchor", "name", "text", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+        dealt = dealt.repartition(int(min(shards, MOST_TASKS)), "shard")
+        compared = dealt.groupBy("shard").applyInPandas(compare, "anchor long, name long, first long, last long")
+        equal = variants.where("n > 1").select("anchor", "name", F.lit(0).cast("long").alias("first"), F.col("size").alias("last"))
         found = segments.select("anchor", "name", "key", "start").join(stored(equal.unionByName(compared), "repeats"), ["anchor", "name"])
         found = found.select("key", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
         spans = found if spans is None else spans.unionByName(found)

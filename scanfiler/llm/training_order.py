@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scanfiler.llm.tables import stored
 from scanfiler.llm.token_counts import PIECE
 from scanfiler.session import ship_package
-from scanfiler.sources.pagefiles import _filesystem
+from scanfiler.sources.pagefiles import filesystem_of
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -108,7 +108,7 @@ def write_training_order(docs: DataFrame, rank_file: str, folder: str, length: i
             yield pa.record_batch([pa.array(slots), batch["part"], batch["place"], packed], ["slot", "part", "place", "packed"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _filesystem(folder)
+        filesystem, base = filesystem_of(folder)
         out = name = temp = None
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
