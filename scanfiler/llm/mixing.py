@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanfiler.llm.tables import document_key, ranked, stored
 
+# Offsets that are drawn and compared for each source.
+TRIALS = 64
+SPREAD = 0.2
+
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -44,7 +48,9 @@ def mix_sources(
     source, one random offset is added, and a document is taken once for each
     whole number that its stretch crosses. Documents stand in order of size, so
     that neighbours replace each other and the total misses the target by less
-    than the longest document. Nothing but the seed is random: reruns agree.
+    than the longest document. Of ``TRIALS`` offsets drawn for each source, some
+    with all expectations up to ``SPREAD`` higher or lower to make up for a very
+    long document, the one whose total comes nearest is used. Nothing but the seed is random: reruns agree.
 
     Null text has size 0. Null sources form one source, the last. Repeated rows
     are documents of their own. Other columns are not read. An empty table gives
@@ -64,11 +70,25 @@ def mix_sources(
         "source_key", F.when(F.col("source").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), "source"))
     ).drop("source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    offset = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.floor(offset + rate * (F.col("rank") + 1)) - F.floor(offset + rate * F.col("rank"))
+    ordered = stored(ranked(facts, ["source_key"], ["size"]).join(targets, "source_key").withColumn("rate", rate), "expected-copies")
+
+    def copies(offset: Column, scale: Column) -> Column:
+        expected = F.least(F.col("rate") * scale, F.lit(most))
+        return F.floor(offset + expected * (F.col("rank") + 1)) - F.floor(offset + expected * F.col("rank"))
+
+    # All trials of a source are added up in one pass.
+    drawn = [F.pmod(F.xxhash64("source_key", F.lit(seed), F.lit(i)), F.lit(1 << 20)) / float(1 << 20) for i in range(TRIALS)]
+    scales = [F.lit(1 + SPREAD * (i % 9 - 4) / 4) for i in range(4, TRIALS + 4)]
+    totals = ordered.groupBy("source_key").agg(
+        F.first("target").alias("aim"), *(F.sum(copies(*trial) * F.col("size")).alias(f"total{i}") for i, trial in enumerate(zip(drawn, scales, strict=True)))
+    )
+    misses = [
+        F.struct(F.abs(F.col(f"total{i}") - F.col("aim")).alias("miss"), F.abs(scale - 1).alias("change"), offset.alias("offset"), scale.alias("scale"))
+        for i, (offset, scale) in enumerate(zip(drawn, scales, strict=True))
+    ]
+    best = totals.select("source_key", F.least(*misses).alias("best")).select("source_key", "best.offset", "best.scale")
     return (
-        ranked(facts, ["source_key"], ["size"])
-        .join(targets, "source_key")
-        .withColumn("copies", copies)
+        ordered.join(best, "source_key")
+        .withColumn("copies", copies(F.col("offset"), F.col("scale")))
         .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source", "key")
     )

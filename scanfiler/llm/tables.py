@@ -90,14 +90,21 @@ def ranked(facts: DataFrame, group: list[str], order: list[str], name: str = "ra
 
     With ``weight``, it is the sum of that column over the rows before. ``facts``
     must be a stored table with a unique ``row`` and a hash ``key`` that orders
-    ties; the group and order columns must not be null. No group is one task: it
-    is cut into about sqrt(n) buckets, which are summed up first; what stands in
-    earlier buckets is then added to a row's place in its own.
+    ties; the group and order columns must not be null. No group is one task: each
+    order value is cut into about sqrt(n) buckets. Values are summed up first, then
+    the buckets of each value, and what stands before a row's bucket is added to
+    its place there. So a window holds a row for each different value, or for
+    each bucket of one.
     """
     buckets = isqrt(facts.count()) + 1
-    keys = [*group, *order, "_bucket"]
+    keys = [*group, *order]
     dealt = facts.withColumn("_bucket", F.pmod("key", F.lit(buckets))).withColumn("_weight", F.col(weight) if weight else F.lit(1))
-    before = Window.partitionBy(*group).orderBy(*order, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy(*keys).agg(F.sum("_weight").alias("_n")).select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    place = F.sum("_weight").over(Window.partitionBy(*keys).orderBy("key", "row").rowsBetween(Window.unboundedPreceding, -1))
-    return dealt.join(starts, keys).withColumn(name, F.col("_start") + F.coalesce(place, F.lit(0))).drop("_bucket", "_weight", "_start")
+    earlier = lambda by, *sort: Window.partitionBy(*by).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    parts = dealt.groupBy(*keys, "_bucket").agg(F.sum("_weight").alias("_n"))
+    starts = parts.select(*keys, "_bucket", before("_n", earlier(keys, "_bucket")).alias("_start"))
+    if order:
+        values = parts.groupBy(*keys).agg(F.sum("_n").alias("_n")).select(*keys, before("_n", earlier(group, *order)).alias("_value_start"))
+        starts = starts.join(values, keys).select(*keys, "_bucket", (F.col("_start") + F.col("_value_start")).alias("_start"))
+    place = before("_weight", earlier([*keys, "_bucket"], "key", "row"))
+    return dealt.join(starts, [*keys, "_bucket"]).withColumn(name, F.col("_start") + place).drop("_bucket", "_weight", "_start")

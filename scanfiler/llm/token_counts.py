@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfiler.llm.tables import stored
+from scanfiler.llm.tables import frequent, stored
 from scanfiler.session import ship_package
 
 # How byte-level BPE vocabularies cut a text into the pieces that are encoded one by one.
@@ -105,8 +105,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, common
     definition = read_definition(tokenizer_file)
     pieces = vocabulary(docs, definition)
     sc = docs.sparkSession.sparkContext
-    top = pieces.orderBy(F.desc("n"), "piece").limit(common).select("piece", "n_tokens").toPandas()
-    known, shared = sc.broadcast(dict(zip(top["piece"], map(int, top["n_tokens"]), strict=True))), sc.broadcast(definition)
+    top = frequent(pieces, common).select("piece", "n_tokens").toArrow()
+    known, shared = sc.broadcast(dict(zip(*(top[c].to_pylist() for c in ("piece", "n_tokens")), strict=True))), sc.broadcast(definition)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
