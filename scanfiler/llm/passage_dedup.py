@@ -113,7 +113,7 @@ def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28,
     shared = spark.sparkContext.broadcast(bits.ravel())
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        rows = []
+        rows, group = [], group.drop_duplicates(["anchor", "name"])
         for anchor, name, at in zip(group["anchor"], group["name"], repeated_windows(list(group["text"]), width), strict=True):
             breaks = np.flatnonzero(np.diff(at) > 1)
             rows += [(anchor, name, int(a), int(b) + width) for a, b in zip(at[np.r_[0, breaks + 1]], at[np.r_[breaks, -1]], strict=True)] if len(at) else []
@@ -130,8 +130,8 @@ def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28,
         around = stored(around, "anchors")
         small = around.where(F.col("bytes") <= shard_bytes // 2) if longer else around
         shards = (small.agg(F.sum("bytes")).first()[0] or 0) // (shard_bytes // 2) + 1
-        # One text of each variant is fetched, by a filter of their rows. Where it errs, another
-        # occurrence comes along, which repeats no more than what does occur again.
+        # One text of each variant is fetched, by a filter of their rows. Where it errs, other
+        # occurrences come along, which are dropped before anything is compared.
         holders = members(variants.join(small, "anchor").select(cell(F.col("row"), 0).alias("cell")))
         texts_here = with_hit(segments.select("anchor", "name", "text", "row"), holders, cell(F.col("row"), 0), "wanted").where("wanted")
         dealt = texts_here.select("anchor", "name", "text", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
