@@ -144,7 +144,10 @@ def repeated_passages(texts: DataFrame, width: int, filter_bits: int = 1 << 28,
         large = around.where(F.col("bytes") > shard_bytes // 2)
         if longer is None or large.isEmpty():
             break
-        segments = _segments(segments.join(large, "anchor").select("key", "start", "text"), width, longer)
+        # A filter first, so that only segments around these anchors send their text to the join.
+        here = members(large.select(cell(F.col("anchor"), 1).alias("cell")))
+        around_large = with_hit(segments.select("anchor", "key", "start", "text"), here, cell(F.col("anchor"), 1), "wanted").where("wanted")
+        segments = _segments(around_large.join(large.select("anchor"), "anchor").select("key", "start", "text"), width, longer)
     return spans.distinct().groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
