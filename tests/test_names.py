@@ -30,14 +30,14 @@ CASES = [
 
 
 def expected_name(name, kind):
-    """The nine rules on single characters: what separates words is dropped, and words are joined again."""
+    """The nine naming rules, in plain Python."""
     if kind == "file":
-        name = "_".join("".join(name.split("Documenti ")).split(" - "))
+        name = name.replace("Documenti ", "").replace(" - ", "_")
     text = name.strip().lower()
     dot = text.rfind(".") if not text.endswith(".") else -1
     kept = [c if (c.isascii() and c.isalnum()) or at == dot else " " for at, c in enumerate(text)]
     joined = "_".join("".join(kept).split())
-    return joined if kind == "file" else "_".join(joined.split("."))
+    return joined if kind == "file" else joined.replace(".", "_")
 
 
 def test_golden_cases(spark):
