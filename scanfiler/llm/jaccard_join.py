@@ -68,7 +68,7 @@ class Bands:
             self.edges.append(self.edges[-1] * 100 // self.percent + 1)
         largest = self.edges[band + 1] - 1
         needed = (100 - self.percent) * 2 * largest // (100 + self.percent) + 1
-        light, common = needed // 16 + 1, needed // 8 + 2
+        light, common = needed // 16 + 1, needed // 2 + 2
         return needed + light + common, light, common
 
     def tiles(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,31 +103,45 @@ def rare_tiles(tiles: DataFrame) -> DataFrame:
     return shared.withColumn("place", place).where("place > common").select("tile", "node")
 
 
+def signatures(sets: list[np.ndarray], bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` cells for each set, with the cells of its hashes set."""
+    bitmaps = np.empty((len(sets), bits // 64), np.uint64)
+    for row, hashes in zip(bitmaps, sets, strict=True):
+        cells = np.zeros(bits, bool)
+        cells[(hashes >> np.uint64(40)) % np.uint64(bits)] = True
+        row[:] = np.packbits(cells).view(np.uint64)
+    return bitmaps
+
+
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect every two sets connected by similar pairs; at most one for each set.
 
-    Each set has a bitmap of its hashes. Two sets differ in at least as many
-    hashes as their bitmaps in bits, which rules out most pairs. What is left is
-    intersected exactly, unless links found before connect the pair already.
+    Sets are taken by size and compared with those before them that are large
+    enough. Each has a bitmap of its hashes, as long as the sizes being compared
+    need. Two sets differ in at least as many hashes as their bitmaps in bits,
+    which rules out most pairs. What is left is intersected exactly, unless
+    links found before connect the pair already.
     """
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sets = [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets], np.int64)
-    bits = 1 << int(np.clip(int(sizes.max()) * 4, 256, 1 << 16) - 1).bit_length()
-    bitmaps = np.zeros((len(sets), bits // 8), np.uint8)
-    for row, hashes in zip(bitmaps, sets, strict=True):
-        at = (hashes >> np.uint64(40)) % np.uint64(bits)
-        np.bitwise_or.at(row, (at >> np.uint64(3)).astype(np.int64), np.left_shift(1, (at & np.uint64(7)).astype(np.uint8)).astype(np.uint8))
-    words, group, found = bitmaps.view(np.uint64), np.arange(len(sets)), []
-    for i in range(1, len(sets)):
-        near = np.arange(i)[(100 - percent) * (sizes[:i] + sizes[i]) >= (100 + percent) * np.abs(sizes[:i] - sizes[i])]
-        differ = np.bitwise_count(words[near] ^ words[i]).sum(axis=1, dtype=np.int64)
-        fits = (100 - percent) * (sizes[near] + sizes[i]) >= (100 + percent) * differ
-        near = near[fits][np.argsort(differ[fits], kind="stable")]
-        while len(near := near[group[near] != group[i]]):
-            j, near = near[0], near[1:]
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                found.append((i, int(j)))
-                group[group == group[j]] = group[i]
+    group, found, start = np.arange(len(sets)), [], 0
+    enough = np.searchsorted(sizes, -(-percent * sizes // 100))
+    while start < len(sets):
+        stop, low = int(np.searchsorted(sizes, 2 * sizes[start])), int(enough[start])
+        bitmaps = signatures(sets[low:stop], 1 << int(np.clip(int(sizes[start]) * 4, 256, 1 << 16) - 1).bit_length())
+        for i in range(start, stop):
+            near = np.arange(enough[i], i)
+            differ = np.bitwise_count(bitmaps[enough[i] - low : i - low] ^ bitmaps[i - low]).sum(axis=1, dtype=np.int64)
+            fits = (100 - percent) * (sizes[near] + sizes[i]) >= (100 + percent) * differ
+            near = near[fits][np.argsort(differ[fits], kind="stable")]
+            while len(near := near[group[near] != group[i]]):
+                j, near = near[0], near[1:]
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                    found.append((int(order[i]), int(order[j])))
+                    group[group == group[j]] = group[i]
+        start = stop
     return found
 
 
@@ -175,9 +189,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, block:
             yield pa.record_batch([pa.array(keys), pa.array(names), pa.array(common)], ["tile", "node", "common"])
 
     def rough_groups(texts: DataFrame) -> DataFrame:
-        neighbour = F.lag("node").over(Window.partitionBy("tile").orderBy("node"))
-        met = rare_tiles(texts.mapInArrow(tiles, "tile long, node long, common int")).select("node", neighbour.alias("other")).where("other IS NOT NULL")
-        return components(met.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()).withColumnRenamed("component", "rough")
+        first = F.min("node").over(Window.partitionBy("tile"))
+        met = rare_tiles(texts.mapInArrow(tiles, "tile long, node long, common int")).select(F.col("node").alias("a"), first.alias("b"))
+        return components(met).withColumnRenamed("component", "rough")
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         names, sets = group["node"].to_numpy(), [shingles(text, width) for text in group["text"]]
