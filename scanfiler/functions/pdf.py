@@ -87,7 +87,7 @@ def _regular_end(data: bytes, pos: int) -> int:
     return pos
 
 
-def _literal_string_end(data: bytes, pos: int) -> int:
+def literal_string_end(data: bytes, pos: int) -> int:
     depth, n = 0, len(data)
     while pos < n:
         c = data[pos]
@@ -140,7 +140,7 @@ def _value(data: bytes, pos: int):
             raw = re.sub(rb"#([0-9A-Fa-f]{2})", lambda m: bytes([int(m.group(1), 16)]), raw)
         return Name(raw.decode("latin-1")), end
     if c == 0x28:  # '('
-        end = _literal_string_end(data, pos)
+        end = literal_string_end(data, pos)
         return Raw(data[pos:end]), end
     if c == 0x3C:  # '<' hex string
         end = data.find(b">", pos)
@@ -522,7 +522,7 @@ _TM = re.compile(rb"([+-]?[\d.]+)\s+([+-]?[\d.]+)\s+([+-]?[\d.]+)\s+([+-]?[\d.]+
 _TEXT_SHOW = re.compile(rb"\)\s*Tj|\]\s*TJ|\)\s*'|\)\s*\"")
 
 
-def _decoded_content(page: Page) -> bytes:
+def decoded_content(page: Page) -> bytes:
     contents = page.attribute("Contents")
     parts = contents if isinstance(contents, list) else [contents]
     out = bytearray()
@@ -552,7 +552,7 @@ def text_orientation(one_page_pdf: bytes) -> tuple[int, float]:
     share of them that agree; a page without text gives 0 at confidence 0.
     """
     page = Document(one_page_pdf).pages()[0]
-    content = _decoded_content(page)
+    content = decoded_content(page)
     votes: dict[int, int] = {}
     for block in re.split(rb"\bBT\b", content)[1:]:
         m = _TM.search(block)

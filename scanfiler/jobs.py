@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanfiler.functions import paths as P
-from scanfiler.operators import audit, documents, events, inventory, ledger, naming, orientation, page_images, readiness, sampling
+from scanfiler.operators import audit, documents, events, inventory, ledger, naming, orientation, page_images, page_text, readiness, sampling
 from scanfiler.operators.documents import pdf_files, with_facts
 from scanfiler.plans import archive as filing
 from scanfiler.plans import renames, repairs, samples
@@ -544,6 +544,19 @@ def restore_documents(spark: SparkSession, root: str, out_root: str | None = Non
     return restored
 
 
+def removable_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Finished documents, and the pages that would be lost with them because the filed tree lacks their text."""
+    a = Archive(spark, root)
+    return page_text.removable_sources(a.inbox_files, a.done_ledger, a.filed_files)
+
+
+def index_filed_text(spark: SparkSession, root: str, index_root: str | None = None) -> DataFrame:
+    """Write an index of the words on the filed pages, sorted for look-ups, to ``index_root`` and return it."""
+    target = f"{_folder(spark, index_root, 'word-index')}/words"
+    page_text.write_word_index(page_text.word_index(Archive(spark, root).filed_files), target)
+    return spark.read.parquet(target)
+
+
 def write_pages(spark: SparkSession, root: str, run: filing.ArchiveRun | None = None) -> DataFrame:
     """File the pages into a new filed tree and read the written files back."""
     _, run, plan = _file(spark, root, run, False, "write-pages")

@@ -205,16 +205,16 @@ def empty_folders(folders: DataFrame, inbox_files: DataFrame, filed_files: DataF
     return folders.select("tree", "path").distinct().join(used, ["tree", "path"], "left_anti")
 
 
-_BACKUP = r"^page_([0-9]+)_backup\.pdf\z"
+BACKUP = r"^page_([0-9]+)_backup\.pdf\z"
 _PAGE = r"(?s)^(.*)_page_([0-9]+)(?:_([0-9]+))?\.pdf\z"
 
 
 def index_filed_tree(filed_facts: DataFrame) -> DataFrame:
     """Folder, base name, page number, collision suffix and backup flag of every filed file."""
     name = P.file_name("path")
-    backup = name.rlike(_BACKUP)
+    backup = name.rlike(BACKUP)
     paged = name.rlike(_PAGE)
-    page_no = F.when(backup, F.regexp_extract(name, _BACKUP, 1)).when(paged, F.regexp_extract(name, _PAGE, 2))
+    page_no = F.when(backup, F.regexp_extract(name, BACKUP, 1)).when(paged, F.regexp_extract(name, _PAGE, 2))
     suffix = F.when(backup, F.lit("0")).when(
         paged, F.coalesce(F.nullif(F.regexp_extract(name, _PAGE, 3), F.lit("")), F.lit("0"))
     )
@@ -273,7 +273,7 @@ def orphan_outputs(filed_files: DataFrame, inbox_facts: DataFrame, ledger_paths:
     known = inbox.unionByName(ledger).groupBy("out_dir", "_prefix").agg(F.max("_last").alias("_last"))
     name = P.file_name("path")
     files = filed_files.select("path", P.parent("path").alias("out_dir"), name.alias("_name")).filter(
-        ~F.col("_name").rlike(_BACKUP)
+        ~F.col("_name").rlike(BACKUP)
     )
     forms = files.select(
         "path",

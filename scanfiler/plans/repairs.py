@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scanfiler.functions import paths as P
 from scanfiler.functions import pdf
-from scanfiler.operators.audit import index_filed_tree
+from scanfiler.operators.audit import BACKUP, index_filed_tree
 from scanfiler.operators.documents import check_pages, pdf_files, with_facts
 from scanfiler.operators.ledger import ledger_paths
 from scanfiler.operators.naming import output_dir, page_name, page_name_prefix
@@ -18,7 +18,6 @@ from scanfiler.session import materialize
 from scanfiler.sources.errors import append_errors, page_errors
 from scanfiler.sources.pagefiles import write_files
 
-BACKUP = r"^page_[0-9]+_backup\.pdf\z"
 SUFFIXED = r"_[0-9]+\.pdf\z"
 
 

@@ -71,7 +71,7 @@ def expected_documents(folder):
 
 def drawn(page):
     """What makes a page: its rotation and its decoded content."""
-    return page.rotation, pdf._decoded_content(page)
+    return page.rotation, pdf.decoded_content(page)
 
 
 def test_restored_documents_have_their_pages_in_order(spark, folder, tmp_path):
