@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanfiler.functions import paths as P
@@ -13,7 +13,7 @@ from scanfiler.operators.documents import check_pages, pdf_files, with_facts
 from scanfiler.operators.ledger import ledger_paths
 from scanfiler.operators.naming import output_dir, page_name, page_name_prefix
 from scanfiler.plans.archive import ArchiveRun, plan_pages
-from scanfiler.plans.pages import PLAN_COLUMNS, carry_out
+from scanfiler.plans.pages import MAX_NAME, PLAN_COLUMNS, carry_out
 from scanfiler.session import materialize
 from scanfiler.sources.errors import append_errors, page_errors
 from scanfiler.sources.pagefiles import write_files
@@ -98,7 +98,21 @@ def restore_documents(filed_files: DataFrame) -> DataFrame:
     return documents.join(merged, ["out_dir", "base"], "left").select("out_dir", "base", "status", "pages", "missing", "content")
 
 
+def short_name(name: Column, ending: str = "") -> Column:
+    """``name`` and ``ending``, as a file system takes them.
+
+    Of a name that is too long, the first 40 characters stay, followed by the
+    digest of the whole name, so that different names stay different.
+    """
+    short = F.concat(F.left(name, F.lit(40)), F.lit("_"), F.sha2(name, 256))
+    return F.concat(F.when(F.octet_length(name) > MAX_NAME - len(ending), short).otherwise(name), F.lit(ending))
+
+
 def write_documents(restored: DataFrame, root: str) -> None:
-    """Write each restored document as one PDF below ``root``, named after its pages."""
-    files = restored.where("content IS NOT NULL").select("out_dir", F.concat("base", F.lit(".pdf")).alias("out_name"), "content")
+    """Write each restored document as one PDF below ``root``, named after its pages.
+
+    Names of files and folders that are too long are shortened by :func:`short_name`.
+    """
+    folder = F.array_join(F.transform(F.split("out_dir", "/"), lambda name: short_name(name)), "/")
+    files = restored.where("content IS NOT NULL").select(folder.alias("out_dir"), short_name(F.col("base"), ".pdf").alias("out_name"), "content")
     write_files(files, root)

@@ -102,6 +102,18 @@ def test_whole_documents_gaps_and_conflicts(spark):
     ]
 
 
+def test_documents_with_names_too_long_for_a_file_are_written(spark, tmp_path):
+    """Made-up names: two differ only after the longest name a file can have, one just fits, and one has a long folder."""
+    names = [("c", "\xe8" * 130 + "a"), ("c", "\xe8" * 130 + "b"), ("c", "x" * 251), ("c/" + "d" * 256, "y"), ("", "z")]
+    rows = [(folder, base, bytearray(str(i).encode())) for i, (folder, base) in enumerate(names)]
+    repairs.write_documents(spark.createDataFrame(rows, "out_dir string, base string, content binary"), str(tmp_path))
+    written = {bytes(r.content): r.path for r in read_tree(spark, str(tmp_path)).collect()}
+    assert sorted(written) == [b"0", b"1", b"2", b"3", b"4"]
+    assert written[b"2"] == "c/" + "x" * 251 + ".pdf" and written[b"4"] == "z.pdf"
+    assert all(written[key].startswith("c/" + "\xe8" * 40 + "_") for key in (b"0", b"1"))
+    assert written[b"3"].startswith("c/" + "d" * 40 + "_") and written[b"3"].endswith("/y.pdf")
+
+
 def test_outcomes_are_counted_by_customer(spark):
     rows = [("a/1.pdf", "done", 0), ("a/b/2.pdf", "partial", 2), ("A/3.pdf", "failed", 0), ("root.pdf", "done", 0)]
     counted = filing.outcomes_by_customer(spark.createDataFrame(rows, "path string, status string, failed int"))
