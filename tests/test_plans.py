@@ -3,6 +3,7 @@
 import pytest
 
 from scanfiler import jobs
+from scanfiler.operators import naming
 
 RELATIONAL = [
     "list_entries", "filter_pdfs", "parse_paths", "clean_names", "invalid_names", "shared_output_folders",
@@ -31,3 +32,13 @@ def test_skip_processed_reads_no_document_bytes(spark, small, capsys):
     plan = capsys.readouterr().out
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and not [s for s in schemas if "content" in s]
+
+
+@pytest.mark.parametrize("name", ["pages_per_customer"])
+def test_python_gets_few_documents_at_a_time(spark, small, name, monkeypatch, capsys):
+    """An Arrow batch would hold the bytes of thousands of documents."""
+    monkeypatch.setattr(naming, "resolve_collisions", lambda named, occupied: named)
+    capsys.readouterr()
+    getattr(jobs, name)(spark, small).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
