@@ -13,7 +13,7 @@ from scanfiler.operators.audit import BACKUP
 from scanfiler.operators.documents import pdf_files
 from scanfiler.operators.ledger import ledger_paths
 from scanfiler.operators.naming import output_dir
-from scanfiler.session import materialize
+from scanfiler.session import materialize, work_dir
 
 
 def _drawn(content: pd.Series) -> pd.Series:
@@ -56,18 +56,32 @@ def removable_sources(inbox_files: DataFrame, ledger: DataFrame, filed_files: Da
     return checked.select("path", "pages", lost.alias("lost"), ((F.col("pages") > 0) & (F.size(lost) == 0)).alias("removable"))
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet, which keeps repeated paths once and tells Spark the table's real size."""
+    path = f"{work_dir(df.sparkSession, purpose)}/table"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def word_index(files: DataFrame) -> DataFrame:
     """How often each file shows each word: ``(word, path, hits, files)``; ``files`` is the number of files with the word.
 
     A word is a run of letters and decimal digits within one drawn string, in
-    lower case. Words are counted within their file before anything is shuffled.
+    lower case. The text of a file is dealt by its path before it is taken apart,
+    so its words are counted where they are, and no path is shuffled once per word.
     """
-    strings = files.select("path", F.explode(F.flatten(drawn("content"))).alias("string"))
+    texts = files.select("path", F.flatten(drawn("content")).alias("strings")).repartition("path")
+    strings = texts.select("path", F.explode("strings").alias("string"))
     words = strings.select("path", F.explode(F.regexp_extract_all("string", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))).alias("word"))
-    hits = materialize(words.groupBy(F.lower("word").alias("word"), "path").agg(F.count("*").alias("hits")))
-    return hits.join(hits.groupBy("word").agg(F.count("*").alias("files")), "word").select("word", "path", "hits", "files")
+    hits = words.groupBy(F.lower("word").alias("word"), "path").agg(F.count("*").alias("hits"))
+    # In order, neighbouring rows are alike and take far less room when they are shuffled.
+    hits = _stored(hits.sortWithinPartitions("path", "word"), "word-hits")
+    # Far smaller than the hits, so Spark sends it to them unless there are very many words.
+    counts = _stored(hits.groupBy("word").agg(F.count("*").alias("files")), "word-files")
+    return hits.join(counts, "word").select("word", "path", "hits", "files")
 
 
 def write_word_index(index: DataFrame, root: str) -> None:
     """Write the index sorted by word, so that a look-up skips all files and row groups without the word."""
-    index.repartitionByRange("word", "path").sortWithinPartitions("word", "path").write.option("parquet.block.size", 16 << 20).parquet(root)
+    ordered = index.repartitionByRange("word", "path").sortWithinPartitions("word", "path")
+    ordered.write.option("parquet.block.size", 16 << 20).option("compression", "zstd").parquet(root)

@@ -89,3 +89,13 @@ def test_words_end_at_string_ends_and_underscores(spark):
     rows = [("a.pdf", None, 1, bytearray(_pdf(b"(Caff\\350_no 12) Tj (CAFF) Tj (\\310) Tj", b"(12,caff\\350) Tj"))), ("b.pdf", None, 1, bytearray(b"bad"))]
     found = word_index(spark.createDataFrame(rows, SCHEMAS["filed_files"])).collect()
     assert {r.word: r.hits for r in found} == {"caff\xe8": 2, "no": 1, "12": 2, "caff": 1, "\xe8": 1}
+
+
+def test_counted_words_are_not_dealt_again(spark, capsys):
+    """The number of files joins each word where its rows lie, as rows with a path each are many times the text."""
+    files = spark.createDataFrame([(path, None, 1, bytearray(_pdf(b"(one two) Tj"))) for path in ("a.pdf", "b.pdf", "b.pdf")], SCHEMAS["filed_files"])
+    index = word_index(files)
+    capsys.readouterr()
+    index.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(map(tuple, index.collect())) == [("one", "a.pdf", 1, 2), ("one", "b.pdf", 2, 2), ("two", "a.pdf", 1, 2), ("two", "b.pdf", 2, 2)]
