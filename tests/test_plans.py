@@ -34,7 +34,7 @@ def test_skip_processed_reads_no_document_bytes(spark, small, capsys):
     assert schemas and not [s for s in schemas if "content" in s]
 
 
-@pytest.mark.parametrize("name", ["pages_per_customer"])
+@pytest.mark.parametrize("name", ["resolve_collisions", "pages_per_customer"])
 def test_python_gets_few_documents_at_a_time(spark, small, name, monkeypatch, capsys):
     """An Arrow batch would hold the bytes of thousands of documents."""
     monkeypatch.setattr(naming, "resolve_collisions", lambda named, occupied: named)
