@@ -1,11 +1,14 @@
 """PDF-reading jobs against plain-Python computations over the same bytes."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 
 from scanfiler import jobs
 from scanfiler.functions import pdf
+from scanfiler.operators import documents
 from tests import brute
 
 
@@ -39,6 +42,33 @@ def test_validate_classifies_bad_files():
     assert pdf.classify(b"%PDF-1.4\n1 0 obj\n<</Type/Catalog>>\nendobj\n") == "unreadable"
 
 
+def test_large_documents_reach_python_few_at_a_time(spark):
+    # Made-up bytes; what counts is their size.
+    files = spark.range(0, 150, 1, 1).selectExpr("cast(id as string) path", "cast(repeat('x', 1000000) as binary) content")
+    sizes = [r[0] for r in documents.spread(files).selectExpr("octet_length(content)").collect()]
+    assert sizes.count(1_000_000) == 150
+    hundreds = [sum(n or 0 for n in sizes[i : i + 100]) for i in range(0, len(sizes), 100)]
+    assert max(hundreds) < 30_000_000
+    facts = documents.with_facts(files).collect()
+    assert sorted((r.path, r.status) for r in facts) == sorted((str(i), "not_pdf") for i in range(150))
+
+
+def test_files_without_content_have_facts(spark):
+    files = spark.createDataFrame([("a.pdf", None), ("b.pdf", b"")], "path string, content binary")
+    assert sorted((r.path, r.status, r.opens) for r in documents.with_facts(files).collect()) == [
+        ("a.pdf", "empty", False),
+        ("b.pdf", "empty", False),
+    ]
+
+
+@pytest.mark.parametrize("function", ["pdf_facts", "pdf_declared"])
+def test_facts_are_read_without_data_frame_libraries(function):
+    """Each Python worker would hold them, at more memory than its documents."""
+    module = getattr(documents, function).func.__module__
+    code = f"import sys, {module}; print(sorted({{'pandas', 'pyarrow'}} & set(sys.modules)))"
+    assert subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout.strip() == "[]"
+
+
 def test_pages_per_customer(spark, folder):
     facts = brute.facts(folder)
     tops = {r["name"] for r in brute.table(folder, "folders") if r["tree"] == "inbox" and r["parent"] == ""}
